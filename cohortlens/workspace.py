@@ -8,6 +8,7 @@ each other and nothing a job did not create is ever removed.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,18 @@ PACKAGE_FOLDER = "cohortlens"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster an unset folder is an error.  A local-mode session runs on
+    one machine, where a fresh local folder is shared by every task; it gets
+    one as its checkpoint folder when none is set.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-local-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
