@@ -73,9 +73,20 @@ def label_ready(rows: DataFrame, target: str) -> DataFrame:
     return rows.withColumn(target, F.col(target).cast("double"))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give a small table at least one partition per core, so every core works on each iteration.
+
+    Iterative fitters make one pass per iteration; a table that fits in one
+    or two files would otherwise run them on one or two cores.  Large tables
+    already have more partitions than cores and are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def fit(family: str, target: str, training: DataFrame, **overrides) -> PipelineModel:
     """Fit one target's pipeline on rows that already passed ``training_rows``."""
-    return pipeline(family, target, **overrides).fit(label_ready(training, target))
+    return pipeline(family, target, **overrides).fit(spread(label_ready(training, target)))
 
 
 def score(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
@@ -142,6 +153,7 @@ def fit_indexed_logistic(training: DataFrame, target: str = "bp", **overrides) -
         probabilityCol=f"{target}_probability",
         **params,
     )
+    training = spread(training)
     indexer_model = indexer.fit(training)
     back = IndexToString(
         inputCol=f"{target}_index_prediction", outputCol=f"{target}_label_text", labels=indexer_model.labels

@@ -127,7 +127,8 @@ def repeat_participants(sleep: DataFrame) -> DataFrame:
     Categories are first reduced to distinct (person, text) pairs, so the
     collected list per person is bounded by the texts that person gave.
     """
-    docs = sleep.dropDuplicates(["id"]).filter(F.col("person_id").isNotNull())
+    # Rows sharing an id are copies, so distinct projected rows are distinct documents.
+    docs = sleep.select("id", "person_id", "bmi_category", "age").distinct().filter(F.col("person_id").isNotNull())
     people = docs.groupBy("person_id").agg(
         F.count(F.lit(1)).alias("answers"), F.min("age").alias("min_age"), F.max("age").alias("max_age")
     ).filter(F.col("answers") >= 2)

@@ -18,8 +18,14 @@ PARSED_COLUMNS = ("request_id", "client_id", "received_at", *schemas.REQUEST_FIE
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id (a repeated id is an identical row)."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id.
+
+    A repeated request id is an identical repeated row, so removing whole-row
+    duplicates keeps exactly one row per id.  It runs as a hash aggregation
+    keyed on the row; keeping the first row per id would fall back to a
+    sort-based aggregation because of the text columns.
+    """
+    return requests.distinct()
 
 
 def typed_field(name: str, raw: Column) -> Column:
@@ -113,16 +119,19 @@ def late_requests(requests: DataFrame, threshold_seconds: float = 3600.0, rows_p
     """Requests submitted well before earlier-arriving ones, with how late each was.
 
     ``high`` is the greatest received_at among requests with a smaller
-    request_id (ids rise with arrival).  A running maximum over the whole
-    feed is computed without a single-partition window: ids are cut into
-    equal-width ranges sized from the feed's count (about ``rows_per_bucket``
-    rows each), each range's maximum is carried forward across the small
-    table of ranges, and the running maximum inside a range is a window
-    partitioned by range.
+    request_id (ids rise with arrival).  The running maximum over the whole
+    feed avoids a single-partition window: ids are cut into equal-width
+    ranges sized from the feed's count (about ``rows_per_bucket`` rows each);
+    each range's maximum is carried forward over the small table of ranges,
+    and the maximum inside a range is a window partitioned by range whose
+    frame ends at the previous smaller id.
+
+    Repeated deliveries need no de-duplication shuffle: a copy has the same
+    id, so the range frame never counts it as an earlier request, maxima are
+    unchanged by copies, and copies of a late request are collapsed in the
+    (small) result.
     """
-    d = distinct_requests(requests).filter(F.col("received_at").isNotNull()).select(
-        "request_id", "client_id", "received_at"
-    )
+    d = requests.filter(F.col("received_at").isNotNull()).select("request_id", "client_id", "received_at")
     # One row of id statistics: bounded, so broadcasting it is safe.
     stats = d.agg(
         F.min("request_id").alias("lo"),
@@ -134,23 +143,23 @@ def late_requests(requests: DataFrame, threshold_seconds: float = 3600.0, rows_p
         F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket))).alias("buckets"),
     )
     width = F.greatest(F.lit(1.0), (F.col("hi").cast("double") - F.col("lo").cast("double") + 1) / F.col("buckets"))
-    keyed = d.crossJoin(F.broadcast(stats)).select(
-        "request_id",
-        "client_id",
-        "received_at",
-        F.floor((F.col("request_id").cast("double") - F.col("lo").cast("double")) / width).cast("long").alias("bucket"),
-    )
-    # One row per bucket (bucket count grows with n / rows_per_bucket): small.
-    bucket_max = keyed.groupBy("bucket").agg(F.max("received_at").alias("bucket_high"))
-    carried = bucket_max.select(
-        "bucket",
-        F.max("bucket_high")
-        .over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("before_high"),
+    # A monotone function of the id, so each bucket is a contiguous id range.
+    bucket = F.floor((F.col("request_id").cast("double") - F.col("lo").cast("double")) / width).cast("long")
+    keyed = d.crossJoin(F.broadcast(stats)).select("request_id", "client_id", "received_at", bucket.alias("bucket"))
+    # One row per bucket; the bucket count grows with n / rows_per_bucket, a bounded small table.
+    carried = (
+        keyed.groupBy("bucket")
+        .agg(F.max("received_at").alias("bucket_high"))
+        .select(
+            "bucket",
+            F.max("bucket_high")
+            .over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
+            .alias("before_high"),
+        )
     )
-    within = Window.partitionBy("bucket").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("bucket").orderBy("request_id").rangeBetween(Window.unboundedPreceding, -1)
     joined = keyed.join(F.broadcast(carried), "bucket")
-    high = F.greatest(F.col("before_high"), F.max("received_at").over(within))
+    high = F.greatest(F.col("before_high"), F.max("received_at").over(earlier))
     lateness = (F.unix_micros(high) - F.unix_micros(F.col("received_at"))) / F.lit(1_000_000.0)
     scored = joined.select("request_id", "client_id", "received_at", lateness.alias("lateness_seconds"))
-    return scored.filter(F.col("lateness_seconds") > F.lit(threshold_seconds))
+    return scored.filter(F.col("lateness_seconds") > F.lit(threshold_seconds)).distinct()

@@ -54,3 +54,11 @@ def test_field_parsing_edges(spark):
     got = df.select(parse_int(F.col("t")).alias("i"), parse_double(F.col("t")).alias("d")).collect()
     assert [g.i for g in got] == [42, 7, -3, None, None, None, None, None, None, None, None, None, None, None, None]
     assert [g.d for g in got] == [42.0, 7.0, -3.0, 7.5, None, None, None, None, None, None, 0.5, 5.0, None, 99999999999.0, None]
+
+
+def test_late_requests_across_many_id_ranges(spark, medium):
+    from cohortlens.operators.requests import late_requests
+    from cohortlens.sources import tables
+
+    got = late_requests(tables.score_requests(spark, medium), rows_per_bucket=500).collect()
+    assert_same_rows(got, duck_rows(r.LATE_REQUEST_SQL, medium))
