@@ -36,18 +36,18 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 def repeated_ids(df: DataFrame, collection: str, key: str = "id") -> DataFrame:
     """Ids found in two or more rows: copies, and whether all copies are equal in every column.
 
-    Equality compares the rows' smallest and largest value as whole structs,
-    with NULLs equal, so only one shuffle by id is needed.
+    First every distinct row is counted (a hash aggregation keyed on the whole
+    row, with NULLs equal; repeated rows collapse on each executor before the
+    shuffle), then each id sums its rows and counts its distinct variants.
+    An id is identical when it has exactly one variant.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    grouped = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi")
-    )
-    return grouped.filter(F.col("copies") >= 2).select(
+    variants = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+    per_id = variants.groupBy(key).agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
+    return per_id.filter(F.col("copies") >= 2).select(
         F.lit(collection).alias("collection"),
         F.col(key).alias("id"),
-        "copies",
-        F.col("lo").eqNullSafe(F.col("hi")).alias("identical"),
+        F.col("copies").cast("long").alias("copies"),
+        (F.col("variants") == 1).alias("identical"),
     )
 
 
@@ -124,27 +124,23 @@ def sleep_problems(sleep: DataFrame) -> DataFrame:
 def repeat_participants(sleep: DataFrame) -> DataFrame:
     """Participants with two or more distinct answers: answers, category texts given, age span.
 
-    Categories are first reduced to distinct (person, text) pairs, so the
-    collected list per person is bounded by the texts that person gave.
+    One scan: distinct documents are reduced to (person, category text)
+    groups, then to persons.  The list collected per person holds only the
+    distinct texts that person gave.
     """
     # Rows sharing an id are copies, so distinct projected rows are distinct documents.
     docs = sleep.select("id", "person_id", "bmi_category", "age").distinct().filter(F.col("person_id").isNotNull())
-    people = docs.groupBy("person_id").agg(
-        F.count(F.lit(1)).alias("answers"), F.min("age").alias("min_age"), F.max("age").alias("max_age")
-    ).filter(F.col("answers") >= 2)
-    texts = (
-        docs.filter(F.col("bmi_category").isNotNull())
-        .select("person_id", "bmi_category")
-        .distinct()
-        .groupBy("person_id")
-        .agg(F.array_sort(F.collect_list("bmi_category")).alias("categories"))
+    by_text = docs.groupBy("person_id", "bmi_category").agg(
+        F.count(F.lit(1)).alias("n"), F.min("age").alias("lo"), F.max("age").alias("hi")
+    )
+    people = by_text.groupBy("person_id").agg(
+        F.sum("n").alias("answers"),
+        F.array_sort(F.collect_list("bmi_category")).alias("categories"),
+        F.min("lo").alias("min_age"),
+        F.max("hi").alias("max_age"),
     )
-    return people.join(texts, "person_id", "left").select(
-        "person_id",
-        "answers",
-        F.coalesce(F.col("categories"), F.array().cast("array<string>")).alias("categories"),
-        "min_age",
-        "max_age",
+    return people.filter(F.col("answers") >= 2).select(
+        "person_id", F.col("answers").cast("long").alias("answers"), "categories", "min_age", "max_age"
     )
 
 

@@ -62,3 +62,23 @@ def test_late_requests_across_many_id_ranges(spark, medium):
 
     got = late_requests(tables.score_requests(spark, medium), rows_per_bucket=500).collect()
     assert_same_rows(got, duck_rows(r.LATE_REQUEST_SQL, medium))
+
+
+def test_repeated_ids_tell_identical_from_differing_copies(spark):
+    from cohortlens.operators.quality import repeated_ids
+
+    # Made-up documents: 'a' copied exactly (NULLs included), 'b' copied with one changed field.
+    rows = [("a", None, 1.5), ("a", None, 1.5), ("b", 3, None), ("b", 4, None), ("c", 1, 0.0)]
+    df = spark.createDataFrame(rows, "id string, x int, y double")
+    got = sorted(tuple(r) for r in repeated_ids(df, "t").collect())
+    assert got == [("t", "a", 2, True), ("t", "b", 2, False)]
+
+
+def test_repeat_participants_ignore_null_categories(spark):
+    from cohortlens.operators.quality import repeat_participants
+
+    # Made-up survey answers: person 1 answered three times (one copy repeated), person 2 once.
+    cols = "id string, person_id bigint, bmi_category string, age int"
+    rows = [("d1", 1, "Obese", 40), ("d2", 1, None, 41), ("d2", 1, None, 41), ("d3", 1, " Obese", None), ("d4", 2, "Normal", 30)]
+    got = [tuple(r) for r in repeat_participants(spark.createDataFrame(rows, cols)).collect()]
+    assert got == [(1, 3, [" Obese", "Obese"], 40, 41)]
