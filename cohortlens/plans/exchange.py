@@ -9,10 +9,10 @@ from cohortlens.plans.cohort import cohort_table
 from cohortlens.sources import collections, delimited
 
 
-def export_harmonized_csv(spark: SparkSession, base: str, overwrite: bool = False) -> DataFrame:
-    """Write the cohort table as headerless CSV and return the files read back by position."""
+def export_harmonized_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Write the cohort table as headerless CSV to a new folder and return the files read back by position."""
     out = workspace.run_folder(spark, "exports/harmonized_csv")
-    delimited.write_cohort_csv(cohort_table(spark, base), out, overwrite=overwrite)
+    delimited.write_cohort_csv(cohort_table(spark, base), out)
     return delimited.read_cohort_csv(spark, out)
 
 

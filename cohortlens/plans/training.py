@@ -54,15 +54,8 @@ def fingerprint(cohort: DataFrame) -> str:
     return f"n{r['n']}_h{total}"
 
 
-def model_home(spark: SparkSession, family: str, key: str) -> str:
-    return f"{workspace.job_folder(spark, REGISTRY_JOB)}/{family}/{key}"
-
-
-def _load(home: str) -> dict[str, PipelineModel] | None:
-    try:
-        return {t: PipelineModel.load(f"{home}/{t}") for t in schemas.TARGETS}
-    except Exception:  # not saved yet (or partially saved): the caller trains
-        return None
+def _new_model_folder(spark: SparkSession, family: str, key: str) -> str:
+    return f"{workspace.job_folder(spark, REGISTRY_JOB)}/{family}/{key}/run-{uuid.uuid4().hex}"
 
 
 def _fit_targets(family: str, cohort: DataFrame) -> dict[str, PipelineModel]:
@@ -95,27 +88,20 @@ def _record_run(spark: SparkSession, family: str, key: str, home: str) -> None:
 
 
 def train_and_register(spark: SparkSession, family: str, cohort: DataFrame) -> tuple[dict[str, PipelineModel], str]:
-    """Fit both targets of ``family`` on ``cohort``, save them and record the run."""
+    """Fit both targets of ``family`` on ``cohort``, save them to a new folder and record the run.
+
+    The run is recorded only after both models are saved, so a recorded run
+    always points at complete models.
+    """
     key = fingerprint(cohort)
-    home = model_home(spark, family, key)
+    home = _new_model_folder(spark, family, key)
     models = _fit_targets(family, cohort)
     for t, m in models.items():
-        m.write().overwrite().save(f"{home}/{t}")
+        m.write().save(f"{home}/{t}")
     _record_run(spark, family, key, home)
     return models, home
 
 
-def saved_models(spark: SparkSession, base: str, family: str) -> dict[str, PipelineModel]:
-    """Models of ``family`` trained on the current cohort: loaded when saved, else trained once and saved."""
-    cohort = written_cohort(spark, base)
-    home = model_home(spark, family, fingerprint(cohort))
-    models = _load(home)
-    if models is None:
-        train_and_register(spark, family, cohort)
-        models = _load(home)
-    return models
-
-
 def registered_runs(spark: SparkSession) -> DataFrame:
     """Every run this library recorded (empty when none)."""
     path = f"{workspace.job_folder(spark, REGISTRY_JOB)}/runs"
@@ -125,6 +111,32 @@ def registered_runs(spark: SparkSession) -> DataFrame:
         return tables.empty(spark, REGISTRY_SCHEMA)
 
 
+def latest_model_path(spark: SparkSession, family: str, key: str) -> str | None:
+    """Folder of the newest recorded run of ``family`` trained on cohort ``key``, if any."""
+    row = (
+        registered_runs(spark)
+        .filter((F.col("algorithm") == family) & (F.col("fingerprint") == key))
+        .orderBy(F.col("trained_at").desc())
+        .select("model_path")
+        .first()
+    )
+    return None if row is None else row["model_path"]
+
+
+def load_models(path: str) -> dict[str, PipelineModel]:
+    return {t: PipelineModel.load(f"{path}/{t}") for t in schemas.TARGETS}
+
+
+def saved_models(spark: SparkSession, base: str, family: str) -> dict[str, PipelineModel]:
+    """Models of ``family`` trained on the current cohort: loaded when recorded, else trained once and saved."""
+    cohort = written_cohort(spark, base)
+    key = fingerprint(cohort)
+    path = latest_model_path(spark, family, key)
+    if path is None:
+        _, path = train_and_register(spark, family, cohort)
+    return load_models(path)
+
+
 def train_logistic_models(spark: SparkSession, base: str) -> DataFrame:
     """Fit logistic models of BMI class and pressure, save them, report training rows, classes, accuracy."""
     cohort = written_cohort(spark, base)
@@ -239,10 +251,10 @@ def refresh_models_on_new_data(spark: SparkSession, base: str) -> DataFrame:
     key = fingerprint(cohort)
     rows = []
     for family in ml.FAMILIES:
-        home = model_home(spark, family, key)
-        retrained = _load(home) is None
+        home = latest_model_path(spark, family, key)
+        retrained = home is None
         if retrained:
-            train_and_register(spark, family, cohort)
+            _, home = train_and_register(spark, family, cohort)
         rows.append((family, key, retrained, home))
     status = spark.createDataFrame(
         rows, "algorithm string, fingerprint string, retrained boolean, model_path string"

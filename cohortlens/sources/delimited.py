@@ -19,10 +19,11 @@ def _integral_text(value: F.Column) -> F.Column:
     return F.when(value == F.floor(value), value.cast("long").cast("string")).otherwise(value.cast("string"))
 
 
-def write_cohort_csv(cohort: DataFrame, path: str, overwrite: bool = False, single_file: bool = False) -> None:
+def write_cohort_csv(cohort: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the cohort table as headerless CSV, nine fields per line, NULL as an empty field.
 
-    Refuses an existing folder unless ``overwrite``; a failed write raises.
+    Refuses an existing folder (the library never deletes a folder it was
+    handed; write to a new folder instead); a failed write raises.
     Class codes are written as integers ('1' rather than '1.0'), as the
     listing page expects; every value reads back exactly.
     """
@@ -35,7 +36,7 @@ def write_cohort_csv(cohort: DataFrame, path: str, overwrite: bool = False, sing
     if single_file:
         out = out.coalesce(1)
     (
-        out.write.mode("overwrite" if overwrite else "errorifexists")
+        out.write.mode("errorifexists")
         .option("header", False)
         .option("nullValue", "")
         .csv(path)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from cohortlens import schemas
 from cohortlens.functions import activity_proxy, band_cholesterol
 from cohortlens.operators.harmonize import clean_sleep
-from cohortlens.streaming.sinks import read_batches, write_batch
+from cohortlens.streaming.sinks import commit_batch, read_batches, write_batch
 
 SLEEP_SUMS_SCHEMA = T.StructType(
     [
@@ -75,9 +75,11 @@ def update(
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(source)
 
+    sleep_dir, heart_dir = f"{out_dir}/sleep", f"{out_dir}/heart"
+
     def apply_sleep(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(clean_sleep(batch), f"{out_dir}/sleep_rows", batch_id)
+        rows_attempt = write_batch(clean_sleep(batch), f"{sleep_dir}/sleep_rows", batch_id)
         sums = batch.agg(
             F.sum("physical_activity_level").cast("long").alias("activity_sum"),
             F.count("physical_activity_level").alias("activity_n"),
@@ -88,7 +90,8 @@ def update(
             F.sum("stress_level").cast("long").alias("stress_sum"),
             F.count("stress_level").alias("stress_n"),
         )
-        write_batch(sums, f"{out_dir}/sleep_sums", batch_id)
+        sums_attempt = write_batch(sums, f"{sleep_dir}/sleep_sums", batch_id)
+        commit_batch(batch.sparkSession, sleep_dir, batch_id, {"sleep_rows": rows_attempt, "sleep_sums": sums_attempt})
         batch.unpersist()
 
     def apply_heart(batch: DataFrame, batch_id: int) -> None:
@@ -100,11 +103,12 @@ def update(
             "exng",
             "id",
         )
-        write_batch(base, f"{out_dir}/heart_rows", batch_id)
+        attempt = write_batch(base, f"{heart_dir}/heart_rows", batch_id)
+        commit_batch(batch.sparkSession, heart_dir, batch_id, {"heart_rows": attempt})
 
     queries = [
-        _start(read(sleep_source, schemas.SLEEP_SURVEY), apply_sleep, f"{out_dir}/_checkpoint_sleep"),
-        _start(read(heart_source, schemas.HEART_EXAM), apply_heart, f"{out_dir}/_checkpoint_heart"),
+        _start(read(sleep_source, schemas.SLEEP_SURVEY), apply_sleep, f"{sleep_dir}/_checkpoint"),
+        _start(read(heart_source, schemas.HEART_EXAM), apply_heart, f"{heart_dir}/_checkpoint"),
     ]
     for q in queries:
         q.awaitTermination()
@@ -112,7 +116,7 @@ def update(
 
 def current_means(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row: the survey means over every survey row applied so far (NULL where no values)."""
-    sums = read_batches(spark, f"{out_dir}/sleep_sums", SLEEP_SUMS_SCHEMA)
+    sums = read_batches(spark, f"{out_dir}/sleep", "sleep_sums", SLEEP_SUMS_SCHEMA)
     total = sums.agg(*[F.sum(c).alias(c) for c in SLEEP_SUMS_SCHEMA.fieldNames()])
     return total.select(
         F.try_divide(F.col("activity_sum").cast("double"), F.col("activity_n")).alias("activity_mean"),
@@ -124,8 +128,8 @@ def current_means(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def cohort_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The cohort table as of the last committed batches: survey rows plus heart rows with current means."""
-    sleep_rows = read_batches(spark, f"{out_dir}/sleep_rows", schemas.COHORT)
-    heart = read_batches(spark, f"{out_dir}/heart_rows", HEART_BASE_SCHEMA)
+    sleep_rows = read_batches(spark, f"{out_dir}/sleep", "sleep_rows", schemas.COHORT)
+    heart = read_batches(spark, f"{out_dir}/heart", "heart_rows", HEART_BASE_SCHEMA)
     # ``current_means`` is a global aggregate: exactly one row.
     filled = heart.crossJoin(F.broadcast(current_means(spark, out_dir))).select(
         "age",

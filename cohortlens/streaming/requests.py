@@ -22,7 +22,7 @@ from cohortlens import schemas
 from cohortlens.functions import share
 from cohortlens.operators import models as ml
 from cohortlens.operators.requests import PARSED_COLUMNS, parse_fields, quarantine_rows, utc_day, utc_hour
-from cohortlens.streaming.sinks import prefer_rocksdb_state, read_batches, write_batch
+from cohortlens.streaming.sinks import commit_batch, prefer_rocksdb_state, read_batches, write_batch
 
 PARSED_SCHEMA = T.StructType(
     [
@@ -93,8 +93,11 @@ def validate_requests(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(batch.filter(F.col("is_valid")).select(*PARSED_COLUMNS), valid_path, batch_id)
-        write_batch(quarantine_rows(batch), quarantine_path, batch_id)
+        attempts = {
+            "valid": write_batch(batch.filter(F.col("is_valid")).select(*PARSED_COLUMNS), valid_path, batch_id),
+            "quarantine": write_batch(quarantine_rows(batch), quarantine_path, batch_id),
+        }
+        commit_batch(batch.sparkSession, out_dir, batch_id, attempts)
         batch.unpersist()
 
     _run(
@@ -107,11 +110,11 @@ def validate_requests(
 
 
 def valid_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/valid", PARSED_SCHEMA)
+    return read_batches(spark, out_dir, "valid", PARSED_SCHEMA)
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
+    return read_batches(spark, out_dir, "quarantine", QUARANTINE_SCHEMA)
 
 
 def score_requests(
@@ -149,7 +152,7 @@ def count_daily_by_client(spark: SparkSession, source: str, out_dir: str, files_
         delta = batch.groupBy("client_id", utc_day(F.col("received_at")).alias("day")).agg(
             F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("is_valid")).alias("invalid")
         )
-        write_batch(delta, f"{out_dir}/deltas", batch_id)
+        commit_batch(batch.sparkSession, out_dir, batch_id, {"deltas": write_batch(delta, f"{out_dir}/deltas", batch_id)})
 
     _run(
         parsed.writeStream.foreachBatch(apply)
@@ -161,7 +164,7 @@ def count_daily_by_client(spark: SparkSession, source: str, out_dir: str, files_
 
 def daily_by_client(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-(client, day) totals: the sum of all applied batch deltas."""
-    deltas = read_batches(spark, f"{out_dir}/deltas", DAILY_DELTA_SCHEMA)
+    deltas = read_batches(spark, out_dir, "deltas", DAILY_DELTA_SCHEMA)
     return deltas.groupBy("client_id", "day").agg(
         F.sum("requests").cast("long").alias("requests"), F.sum("invalid").cast("long").alias("invalid")
     )
@@ -175,7 +178,7 @@ def count_hourly(spark: SparkSession, source: str, out_dir: str, files_per_batch
         delta = batch.groupBy(utc_hour(F.col("received_at")).alias("hour")).agg(
             F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("is_valid")).alias("invalid")
         )
-        write_batch(delta, f"{out_dir}/deltas", batch_id)
+        commit_batch(batch.sparkSession, out_dir, batch_id, {"deltas": write_batch(delta, f"{out_dir}/deltas", batch_id)})
 
     _run(
         parsed.writeStream.foreachBatch(apply)
@@ -187,7 +190,7 @@ def count_hourly(spark: SparkSession, source: str, out_dir: str, files_per_batch
 
 def hourly_quality(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-hour totals and invalid share."""
-    deltas = read_batches(spark, f"{out_dir}/deltas", HOURLY_DELTA_SCHEMA)
+    deltas = read_batches(spark, out_dir, "deltas", HOURLY_DELTA_SCHEMA)
     totals = deltas.groupBy("hour").agg(
         F.sum("requests").cast("long").alias("requests"), F.sum("invalid").cast("long").alias("invalid")
     )

@@ -17,13 +17,12 @@ def test_export_round_trip_keeps_every_row(spark, small):
     assert_same_rows(back.collect(), duck_rows(cohort.HARMONIZED_ROWS_SQL, small), tol=0.0)
 
 
-def test_export_refuses_existing_folder_unless_overwrite(spark, small, scratch):
+def test_export_refuses_existing_folder(spark, small, scratch):
     table = cohort.cohort_table(spark, small)
     path = os.path.join(scratch, "out")
     delimited.write_cohort_csv(table, path)
     with pytest.raises(Exception):
         delimited.write_cohort_csv(table, path)
-    delimited.write_cohort_csv(table, path, overwrite=True)
     assert delimited.read_cohort_csv(spark, path).count() == table.count()
 
 

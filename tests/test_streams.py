@@ -89,3 +89,18 @@ def test_scoring_stream_equals_table_scoring(spark, small):
     batch = scoring.predict_requests_logistic(spark, small)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_replayed_and_unfinished_batches_are_read_once(spark, scratch):
+    from cohortlens.streaming.sinks import commit_batch, read_batches, write_batch
+
+    schema = "k long, v string"
+    df = spark.createDataFrame([(1, "a"), (2, "b")], schema)
+    out = f"{scratch}/sink"
+    first = write_batch(df, f"{out}/t", 0)
+    commit_batch(spark, out, 0, {"t": first})
+    replay = write_batch(df, f"{out}/t", 0)  # the engine replays batch 0 after a failure
+    commit_batch(spark, out, 0, {"t": replay})
+    write_batch(df, f"{out}/t", 1)  # an attempt that failed before it committed
+    got = sorted(tuple(r) for r in read_batches(spark, out, "t", df.schema).collect())
+    assert got == [(1, "a"), (2, "b")]
