@@ -129,11 +129,11 @@ def load_models(path: str) -> dict[str, PipelineModel]:
 
 def saved_models(spark: SparkSession, base: str, family: str) -> dict[str, PipelineModel]:
     """Models of ``family`` trained on the current cohort: loaded when recorded, else trained once and saved."""
-    cohort = written_cohort(spark, base)
-    key = fingerprint(cohort)
-    path = latest_model_path(spark, family, key)
+    # The fingerprint is one aggregation over the lazy cohort; the cohort is
+    # only written out when models have to be trained.
+    path = latest_model_path(spark, family, fingerprint(cohort_table(spark, base)))
     if path is None:
-        _, path = train_and_register(spark, family, cohort)
+        _, path = train_and_register(spark, family, written_cohort(spark, base))
     return load_models(path)
 
 

@@ -84,6 +84,7 @@ def test_predict_requests_logistic_laws(spark, small, logistic_report):
 
 
 def test_single_request_matches_table_scoring(spark, small, logistic_report):
+    # Made-up form answers: one valid, one with a word in a number field.
     one = scoring.predict_single_request(spark, small, "45", "1", "60", "7", "7.5", "4").first()
     assert one.is_valid
     models = training.saved_models(spark, small, "logistic")
