@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spaces, tabs and line breaks removed from both ends of a field.
-EDGE_WHITESPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+EDGE_CHARACTERS = " \t\r\n"
 # An optional sign followed by ASCII digits.
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # An optional sign, ASCII digits with at most one '.', at least one digit.
@@ -23,7 +23,7 @@ HEX8_TEXT = r"\A[0-9a-fA-F]{8}\z"
 
 def strip_edges(text: Column) -> Column:
     """Remove spaces, tabs and line breaks from both ends; NULL stays NULL."""
-    return F.regexp_replace(text, EDGE_WHITESPACE, "")
+    return F.btrim(text, F.lit(EDGE_CHARACTERS))
 
 
 def parse_int(text: Column) -> Column:
