@@ -10,6 +10,7 @@ tree reduction, boosted trees aggregate split statistics per executor.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -89,6 +90,23 @@ def fit(family: str, target: str, training: DataFrame, **overrides) -> PipelineM
     return pipeline(family, target, **overrides).fit(spread(label_ready(training, target)))
 
 
+def fit_many(
+    fits: Sequence[tuple[str, str, DataFrame]], parallelism: int = 4, **overrides
+) -> list[PipelineModel]:
+    """Fit independent (family, target, rows) pipelines, up to ``parallelism`` at a time.
+
+    Each fit is a chain of short distributed passes with optimizer steps on
+    the driver in between; submitting independent fits from several driver
+    threads (as MLlib's model selection does) keeps the executors busy
+    during those steps.  Results equal fitting one after the other.
+    """
+    if len(fits) <= 1 or parallelism <= 1:
+        return [fit(f, t, rows, **overrides) for f, t, rows in fits]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(fits))) as pool:
+        futures = [pool.submit(fit, f, t, rows, **overrides) for f, t, rows in fits]
+        return [fu.result() for fu in futures]
+
+
 def score(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
     """Apply each target's model in turn; adds ``<target>_prediction`` columns.
 

@@ -59,7 +59,8 @@ def _new_model_folder(spark: SparkSession, family: str, key: str) -> str:
 
 
 def _fit_targets(family: str, cohort: DataFrame) -> dict[str, PipelineModel]:
-    return {t: ml.fit(family, t, hz.training_rows(cohort, t)) for t in schemas.TARGETS}
+    fitted = ml.fit_many([(family, t, hz.training_rows(cohort, t)) for t in schemas.TARGETS])
+    return dict(zip(schemas.TARGETS, fitted))
 
 
 def _record_run(spark: SparkSession, family: str, key: str, home: str) -> None:
@@ -188,28 +189,27 @@ def holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
     """Both model families judged on BMI training rows held out by id rather than on training rows."""
     cohort = written_cohort(spark, base)
     train, test = holdout_split(hz.training_rows(cohort, "bmi"))
+    cases = [(family, t) for family in ml.FAMILIES for t in schemas.TARGETS]
+    fitted = ml.fit_many([(family, t, hz.training_rows(train, t)) for family, t in cases])
     parts = []
-    for family in ml.FAMILIES:
-        for t in schemas.TARGETS:
-            fit_rows = hz.training_rows(train, t)
-            eval_rows = ml.label_ready(hz.training_rows(test, t), t)
-            model = ml.fit(family, t, fit_rows)
-            pred = F.col(ml.prediction_column(t))
-            scored = model.transform(eval_rows)
-            accuracy = (
-                F.try_divide(F.count_if(snap_prediction(pred) == F.col(t)).cast("double"), F.count(F.lit(1)).cast("double"))
-                if t == "bmi"
-                else F.lit(None).cast("double")
-            )
-            parts.append(
-                scored.agg(
-                    F.lit(family).alias("model"),
-                    F.lit(t).alias("target"),
-                    F.count(F.lit(1)).alias("test_rows"),
-                    accuracy.alias("accuracy"),
-                    F.avg(F.abs(pred - F.col(t))).alias("mae"),
-                )
+    for (family, t), model in zip(cases, fitted):
+        eval_rows = ml.label_ready(hz.training_rows(test, t), t)
+        pred = F.col(ml.prediction_column(t))
+        scored = model.transform(eval_rows)
+        accuracy = (
+            F.try_divide(F.count_if(snap_prediction(pred) == F.col(t)).cast("double"), F.count(F.lit(1)).cast("double"))
+            if t == "bmi"
+            else F.lit(None).cast("double")
+        )
+        parts.append(
+            scored.agg(
+                F.lit(family).alias("model"),
+                F.lit(t).alias("target"),
+                F.count(F.lit(1)).alias("test_rows"),
+                accuracy.alias("accuracy"),
+                F.avg(F.abs(pred - F.col(t))).alias("mae"),
             )
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -277,8 +277,8 @@ def acceptance_criteria_check(spark: SparkSession, base: str, min_weighted_f1: f
     cohort = written_cohort(spark, base)
     train, test = holdout_split(hz.training_rows(cohort, "bmi"))
     frames = []
-    for family in ml.FAMILIES:
-        model = ml.fit(family, "bmi", train)
+    fitted = ml.fit_many([(family, "bmi", train) for family in ml.FAMILIES])
+    for family, model in zip(ml.FAMILIES, fitted):
         scored = model.transform(ml.label_ready(test, "bmi")).select(
             F.lit(f"{family} (held-out cohort rows)").alias("subject"),
             F.col("bmi").alias("bmi_label"),
