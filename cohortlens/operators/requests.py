@@ -115,51 +115,68 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour) * hour)
 
 
-def late_requests(requests: DataFrame, threshold_seconds: float = 3600.0, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def late_requests(
+    requests: DataFrame,
+    threshold_seconds: float = 3600.0,
+    rows_per_range: int = 1_000_000,
+    oversample: int = 4,
+) -> DataFrame:
     """Requests submitted well before earlier-arriving ones, with how late each was.
 
     ``high`` is the greatest received_at among requests with a smaller
     request_id (ids rise with arrival).  The running maximum over the whole
-    feed avoids a single-partition window: ids are cut into equal-width
-    ranges sized from the feed's count (about ``rows_per_bucket`` rows each);
-    each range's maximum is carried forward over the small table of ranges,
-    and the maximum inside a range is a window partitioned by range whose
-    frame ends at the previous smaller id.
-
-    Repeated deliveries need no de-duplication shuffle: a copy has the same
-    id, so the range frame never counts it as an earlier request, maxima are
-    unchanged by copies, and copies of a late request are collapsed in the
-    (small) result.
+    feed avoids a single-partition window by cutting ids into contiguous
+    ranges of about ``rows_per_range`` rows:
+
+    1. copies of a request collapse first (hash aggregation, so even a huge
+       group of copies is reduced on every executor before the shuffle);
+    2. ids are cut into ``oversample`` times more equal-width coarse ranges
+       than needed, each coarse range is counted, and a dense one is split
+       into as many equal-width sub-ranges as its count needs, so bursts of
+       arrivals do not pile into one range;
+    3. each range's maximum is carried forward over the small table of
+       ranges, and the maximum inside a range is a window partitioned by range.
     """
-    d = requests.filter(F.col("received_at").isNotNull()).select("request_id", "client_id", "received_at")
+    d = (
+        requests.filter(F.col("received_at").isNotNull())
+        .select("request_id", "client_id", "received_at")
+        .distinct()
+    )
     # One row of id statistics: bounded, so broadcasting it is safe.
-    stats = d.agg(
-        F.min("request_id").alias("lo"),
-        F.max("request_id").alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-    ).select(
-        "lo",
-        "hi",
-        F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket))).alias("buckets"),
+    stats = d.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi"), F.count(F.lit(1)).alias("n"))
+    coarse_n = F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(oversample) / F.lit(rows_per_range)))
+    width = F.greatest(F.lit(1.0), (F.col("hi").cast("double") - F.col("lo").cast("double") + 1) / coarse_n)
+    # Position of an id in units of coarse ranges: monotone in the id.
+    position = (F.col("request_id").cast("double") - F.col("lo").cast("double")) / width
+    located = d.crossJoin(F.broadcast(stats)).select(
+        "request_id", "client_id", "received_at", position.alias("position")
+    ).withColumn("coarse", F.floor("position").cast("long"))
+    # One row per coarse range (about oversample * n / rows_per_range rows); the
+    # planner broadcasts it when its measured size allows, else it shuffles.
+    dense = located.groupBy("coarse").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_range)).cast("long").alias("splits")
+    )
+    sub = F.least(
+        F.col("splits") - 1,
+        F.floor((F.col("position") - F.col("coarse")) * F.col("splits")).cast("long"),
+    )
+    keyed = located.join(dense, "coarse").select(
+        "request_id", "client_id", "received_at", "coarse", sub.alias("sub")
     )
-    width = F.greatest(F.lit(1.0), (F.col("hi").cast("double") - F.col("lo").cast("double") + 1) / F.col("buckets"))
-    # A monotone function of the id, so each bucket is a contiguous id range.
-    bucket = F.floor((F.col("request_id").cast("double") - F.col("lo").cast("double")) / width).cast("long")
-    keyed = d.crossJoin(F.broadcast(stats)).select("request_id", "client_id", "received_at", bucket.alias("bucket"))
-    # One row per bucket; the bucket count grows with n / rows_per_bucket, a bounded small table.
+    ranges = ["coarse", "sub"]
     carried = (
-        keyed.groupBy("bucket")
-        .agg(F.max("received_at").alias("bucket_high"))
+        keyed.groupBy(*ranges)
+        .agg(F.max("received_at").alias("range_high"))
         .select(
-            "bucket",
-            F.max("bucket_high")
-            .over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
+            *ranges,
+            F.max("range_high")
+            .over(Window.orderBy(*ranges).rowsBetween(Window.unboundedPreceding, -1))
             .alias("before_high"),
         )
     )
-    earlier = Window.partitionBy("bucket").orderBy("request_id").rangeBetween(Window.unboundedPreceding, -1)
-    joined = keyed.join(F.broadcast(carried), "bucket")
+    earlier = Window.partitionBy(*ranges).orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
+    joined = keyed.join(carried, ranges)
     high = F.greatest(F.col("before_high"), F.max("received_at").over(earlier))
     lateness = (F.unix_micros(high) - F.unix_micros(F.col("received_at"))) / F.lit(1_000_000.0)
     scored = joined.select("request_id", "client_id", "received_at", lateness.alias("lateness_seconds"))
-    return scored.filter(F.col("lateness_seconds") > F.lit(threshold_seconds)).distinct()
+    return scored.filter(F.col("lateness_seconds") > F.lit(threshold_seconds))

@@ -60,7 +60,7 @@ def test_late_requests_across_many_id_ranges(spark, medium):
     from cohortlens.operators.requests import late_requests
     from cohortlens.sources import tables
 
-    got = late_requests(tables.score_requests(spark, medium), rows_per_bucket=500).collect()
+    got = late_requests(tables.score_requests(spark, medium), rows_per_range=500).collect()
     assert_same_rows(got, duck_rows(r.LATE_REQUEST_SQL, medium))
 
 
@@ -82,3 +82,28 @@ def test_repeat_participants_ignore_null_categories(spark):
     rows = [("d1", 1, "Obese", 40), ("d2", 1, None, 41), ("d2", 1, None, 41), ("d3", 1, " Obese", None), ("d4", 2, "Normal", 30)]
     got = [tuple(r) for r in repeat_participants(spark.createDataFrame(rows, cols)).collect()]
     assert got == [(1, 3, [" Obese", "Obese"], 40, 41)]
+
+
+def test_late_requests_with_a_burst_and_a_copied_request(spark):
+    from cohortlens.operators.requests import late_requests
+
+    # Made-up feed: ids 1..1000 spread out, a burst of 2000 ids packed into 1000000..1002000,
+    # one request copied 500 times, and two requests submitted hours before earlier arrivals.
+    hour = 3600
+    rows = [(i * 1000, "c", i * 60) for i in range(1, 1001)]
+    rows += [(1_000_000 + i, "k", 60_000 + i) for i in range(2000)]
+    rows += [(500_500, "copy", 30_000)] * 500
+    rows += [(400_500, "late", 24_000 - 3 * hour), (1_000_500, "late2", 50_000)]
+    df = spark.createDataFrame(rows, "request_id long, client_id string, t long").selectExpr(
+        "request_id", "client_id", "timestamp_seconds(t) AS received_at",
+        *[f"CAST(NULL AS STRING) AS {f}" for f in ("age", "gender", "exercise", "quality", "duration", "stress")],
+    )
+    got = {r.request_id: r.lateness_seconds for r in late_requests(df, rows_per_range=100).collect()}
+    expected = {}
+    ordered = sorted(set(rows))
+    high = None
+    for rid, _, t in ordered:
+        if high is not None and high - t > hour:
+            expected[rid] = float(high - t)
+        high = t if high is None else max(high, t)
+    assert got == expected and len(expected) >= 2
