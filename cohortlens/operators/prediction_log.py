@@ -192,12 +192,14 @@ def latest_prediction_per_request(log: DataFrame) -> DataFrame:
 def orphan_predictions(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Distinct entries whose request_id is absent from the request feed.
 
-    The anti join partitions both sides by request_id; copies of an entry
-    share its request_id, so the de-duplication after it reuses that
-    partitioning instead of shuffling again.
+    Both sides collapse their copies first (hash aggregation, reduced on
+    every executor), so a request id repeated many times cannot pile into
+    one join partition; the distinct request ids come out partitioned by
+    request_id, which the anti join reuses.
     """
-    orphans = log.join(requests.select("request_id"), "request_id", "left_anti")
-    return orphans.dropDuplicates(["request_id", "log_id"]).select("log_id", "request_id", "run_id", "scored_at")
+    entries = distinct_entries(log).select("log_id", "request_id", "run_id", "scored_at")
+    known = requests.select("request_id").distinct()
+    return entries.join(known, "request_id", "left_anti").select("log_id", "request_id", "run_id", "scored_at")
 
 
 def run_comparison(runs: DataFrame, log: DataFrame) -> DataFrame:
