@@ -205,9 +205,10 @@ def orphan_predictions(log: DataFrame, requests: DataFrame) -> DataFrame:
 def run_comparison(runs: DataFrame, log: DataFrame) -> DataFrame:
     """Each registered run's settings beside how its served predictions fared."""
     scored = with_outcome(distinct_entries(log))
-    # Registered runs are a small table; the planner broadcasts it only when
-    # its measured size is under the broadcast threshold, else it shuffles.
-    with_run = scored.join(runs.select("run_id", "trained_at"), "run_id", "inner")
+    # The run registry holds one row per training run (a fixed, small table
+    # that does not grow with the log), so broadcasting it is bounded; the log
+    # is never shuffled by run_id, where one run serves a large share.
+    with_run = scored.join(F.broadcast(runs.select("run_id", "trained_at")), "run_id", "inner")
     diff = F.col("bp_prediction") - F.col("bp_label").cast("double")
     has_bp = F.col("bp_prediction").isNotNull() & F.col("bp_label").isNotNull()
     per_run = with_run.groupBy("run_id").agg(
