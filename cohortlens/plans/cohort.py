@@ -70,6 +70,11 @@ def correlation_report(spark: SparkSession, base: str) -> DataFrame:
     return cohort_stats.correlation_report(cohort_table(spark, base))
 
 
+def pressure_correlation_report(spark: SparkSession, base: str) -> DataFrame:
+    """How strongly BMI class and each sleep trait move with systolic pressure, the second model target."""
+    return cohort_stats.correlation_report(cohort_table(spark, base), target="bp", traits=schemas.PRESSURE_TRAITS)
+
+
 def correlation_by_source(spark: SparkSession, base: str) -> DataFrame:
     """Correlation of BMI class with each trait within each cohort."""
     return cohort_stats.correlation_by_group(cohort_table(spark, base, keep_source=True), "source")
@@ -173,6 +178,11 @@ CORRELATION_REPORT_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     for i, t in enumerate(schemas.TRAITS)
 ) + "\n) ORDER BY position"
 
+PRESSURE_CORRELATION_REPORT_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{t}' AS feature, {_corr_sql('bp', t)} AS corr FROM ({HARMONIZED_ROWS_SQL}) AS h"
+    for i, t in enumerate(schemas.PRESSURE_TRAITS)
+) + "\n) ORDER BY position"
+
 CORRELATION_BY_SOURCE_SQL = "\nUNION ALL\n".join(
     f"SELECT source, '{t}' AS feature, {_corr_sql('bmi', t)} AS corr, regr_count(bmi, {t}) AS pairs "
     f"FROM ({COHORT_ROWS_SQL}) AS h GROUP BY source"

@@ -163,6 +163,8 @@ COHORT_LISTING = T.StructType(
 FEATURES = ("age", "gender", "exercise", "quality", "duration", "stress")
 # Traits correlated with BMI class, in report order.
 TRAITS = ("age", "bp", "gender", "exercise", "quality", "duration", "stress")
+# Traits correlated with systolic pressure, in report order.
+PRESSURE_TRAITS = ("age", "bmi", "gender", "exercise", "quality", "duration", "stress")
 # Numeric cohort columns, in table order.
 NUMERIC_COLUMNS = ("age", "bmi", "bp", "gender", "exercise", "quality", "duration", "stress")
 TARGETS = ("bmi", "bp")

@@ -14,6 +14,7 @@ CASES = [
     (cohort.harmonize_with_sex_recode, cohort.SEX_RECODED_ROWS_SQL),
     (cohort.sleep_donor_means, cohort.DONOR_MEANS_SQL),
     (cohort.correlation_report, cohort.CORRELATION_REPORT_SQL),
+    (cohort.pressure_correlation_report, cohort.PRESSURE_CORRELATION_REPORT_SQL),
     (cohort.correlation_by_source, cohort.CORRELATION_BY_SOURCE_SQL),
     (cohort.pairwise_correlations, cohort.PAIRWISE_CORRELATIONS_SQL),
     (cohort.bmi_class_counts, cohort.BMI_CLASS_COUNTS_SQL),
