@@ -109,3 +109,30 @@ def test_holdout_split_is_repeatable_and_by_id(spark, small):
     assert train.select("id").intersect(test.select("id")).count() == 0
     share = test.count() / rows.count()
     assert 0.1 < share < 0.3
+
+
+def test_refresh_retrains_only_when_the_cohort_changes(spark, small):
+    first = {r.algorithm: r for r in training.refresh_models_on_new_data(spark, small).collect()}
+    again = {r.algorithm: r for r in training.refresh_models_on_new_data(spark, small).collect()}
+    assert set(again) == {"logistic", "gbt"}
+    assert not any(r.retrained for r in again.values())
+    for family in ("logistic", "gbt"):
+        assert again[family].fingerprint == first[family].fingerprint
+        assert again[family].model_path == training.latest_model_path(spark, family, again[family].fingerprint)
+        models = training.load_models(again[family].model_path)
+        assert set(models) == set(schemas.TARGETS)
+
+
+def test_acceptance_judges_served_runs_like_the_monitoring_jobs(spark, small):
+    from cohortlens.plans import monitoring
+
+    verdicts = {r.subject: r for r in training.acceptance_criteria_check(spark, small).collect()}
+    assert {"logistic (held-out cohort rows)", "gbt (held-out cohort rows)"} <= set(verdicts)
+    for run in monitoring.accuracy_by_run(spark, small).filter("evaluated > 0").collect():
+        v = verdicts[f"run {run.run_id}"]
+        assert v.evaluated == run.evaluated and abs(v.accuracy - run.accuracy) < 1e-12
+    weighted = {r.run_id: r.weighted_f1 for r in monitoring.weighted_f1(spark, small).collect()}
+    for run_id, f1 in weighted.items():
+        assert abs(verdicts[f"run {run_id}"].weighted_f1 - f1) < 1e-12
+    for v in verdicts.values():
+        assert v.meets_criterion == (v.accuracy > v.baseline_accuracy and v.weighted_f1 >= 0.5)
