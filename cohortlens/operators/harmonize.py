@@ -131,3 +131,8 @@ def preview(cohort: DataFrame, n: int = 20) -> DataFrame:
         F.col(c).asc_nulls_first() for c in schemas.COHORT_COLUMNS if c != "id"
     ]
     return cohort.orderBy(*order).limit(n)
+
+
+def first_value(df: DataFrame, column: str, order: list[str]) -> DataFrame:
+    """One row holding ``column`` of the first row by ``order`` (a repeatable 'first row')."""
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).select(column).limit(1)

@@ -36,14 +36,19 @@ def _assembler(target: str, features: Sequence[str]) -> VectorAssembler:
 
 
 def logistic_pipeline(target: str, features: Sequence[str] = schemas.FEATURES, **overrides) -> Pipeline:
-    """Assembler + multinomial logistic regression treating each integer label as a class."""
+    """Assembler + multinomial logistic regression treating each integer label as a class.
+
+    Only the predicted class is output: with one class per pressure value the
+    raw-score and probability vectors would be hundreds of values per row
+    that no job reads.
+    """
     params = {**schemas.LOGISTIC_PARAMS, **overrides}
     lr = LogisticRegression(
         featuresCol=f"{target}_features",
         labelCol=target,
         predictionCol=prediction_column(target),
-        rawPredictionCol=f"{target}_raw",
-        probabilityCol=f"{target}_probability",
+        rawPredictionCol="",
+        probabilityCol="",
         **params,
     )
     return Pipeline(stages=[_assembler(target, features), lr])
@@ -167,8 +172,8 @@ def fit_indexed_logistic(training: DataFrame, target: str = "bp", **overrides) -
         featuresCol=f"{target}_features",
         labelCol=f"{target}_index",
         predictionCol=f"{target}_index_prediction",
-        rawPredictionCol=f"{target}_raw",
-        probabilityCol=f"{target}_probability",
+        rawPredictionCol="",
+        probabilityCol="",
         **params,
     )
     training = spread(training)
