@@ -186,14 +186,21 @@ def holdout_split(rows: DataFrame, train_share: int = 80) -> tuple[DataFrame, Da
 
 
 def holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
-    """Both model families judged on BMI training rows held out by id rather than on training rows."""
+    """Both model families judged on BMI training rows held out by id rather than on training rows.
+
+    The split is by a hash of the id (about 80% / 20%), so it is repeatable
+    and copies of a document fall on the same side.  Pressure models train on
+    the training part's rows whose pressure is known.
+    """
     cohort = written_cohort(spark, base)
     train, test = holdout_split(hz.training_rows(cohort, "bmi"))
     cases = [(family, t) for family in ml.FAMILIES for t in schemas.TARGETS]
     fitted = ml.fit_many([(family, t, hz.training_rows(train, t)) for family, t in cases])
     parts = []
     for (family, t), model in zip(cases, fitted):
-        eval_rows = ml.label_ready(hz.training_rows(test, t), t)
+        # Every held-out row is scored; a row whose pressure is unknown has no
+        # error, so the mean absolute error skips it.
+        eval_rows = ml.label_ready(test, t)
         pred = F.col(ml.prediction_column(t))
         scored = model.transform(eval_rows)
         accuracy = (

@@ -136,3 +136,11 @@ def test_acceptance_judges_served_runs_like_the_monitoring_jobs(spark, small):
         assert abs(verdicts[f"run {run_id}"].weighted_f1 - f1) < 1e-12
     for v in verdicts.values():
         assert v.meets_criterion == (v.accuracy > v.baseline_accuracy and v.weighted_f1 >= 0.5)
+
+
+def test_holdout_rows_and_errors(spark, small):
+    rows = {(r.model, r.target): r for r in training.holdout_evaluation(spark, small).collect()}
+    assert set(rows) == {(m, t) for m in ("logistic", "gbt") for t in ("bmi", "bp")}
+    assert len({r.test_rows for r in rows.values()}) == 1
+    for (m, t), r in rows.items():
+        assert (r.accuracy is None) == (t == "bp") and r.mae >= 0
