@@ -136,14 +136,17 @@ def late_requests(
        arrivals do not pile into one range;
     3. each range's maximum is carried forward over the small table of
        ranges, and the maximum inside a range is a window partitioned by range.
+
+    The de-duplicated, located rows are checkpointed once, since three
+    branches of the plan read them; the session needs a checkpoint folder.
     """
-    d = (
-        requests.filter(F.col("received_at").isNotNull())
-        .select("request_id", "client_id", "received_at")
-        .distinct()
+    present = requests.filter(F.col("received_at").isNotNull())
+    d = present.select("request_id", "client_id", "received_at").distinct()
+    # One row of id statistics (copies counted, which only adds ranges):
+    # bounded, so broadcasting it is safe.
+    stats = present.agg(
+        F.min("request_id").alias("lo"), F.max("request_id").alias("hi"), F.count(F.lit(1)).alias("n")
     )
-    # One row of id statistics: bounded, so broadcasting it is safe.
-    stats = d.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi"), F.count(F.lit(1)).alias("n"))
     coarse_n = F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(oversample) / F.lit(rows_per_range)))
     width = F.greatest(F.lit(1.0), (F.col("hi").cast("double") - F.col("lo").cast("double") + 1) / coarse_n)
     # Position of an id in units of coarse ranges: monotone in the id.
@@ -151,6 +154,10 @@ def late_requests(
     located = d.crossJoin(F.broadcast(stats)).select(
         "request_id", "client_id", "received_at", position.alias("position")
     ).withColumn("coarse", F.floor("position").cast("long"))
+    # Several branches below read these rows; a reliable checkpoint (in the
+    # session's checkpoint folder) computes the de-duplication once and cuts
+    # the lineage, so a lost executor does not replay it either.
+    located = located.checkpoint(eager=True)
     # One row per coarse range (about oversample * n / rows_per_range rows); the
     # planner broadcasts it when its measured size allows, else it shuffles.
     dense = located.groupBy("coarse").agg(

@@ -93,7 +93,7 @@ def test_late_requests_with_a_burst_and_a_copied_request(spark):
     rows = [(i * 1000, "c", i * 60) for i in range(1, 1001)]
     rows += [(1_000_000 + i, "k", 60_000 + i) for i in range(2000)]
     rows += [(500_500, "copy", 30_000)] * 500
-    rows += [(400_500, "late", 24_000 - 3 * hour), (1_000_500, "late2", 50_000)]
+    rows += [(400_500, "late", 24_000 - 3 * hour), (1_002_500, "late2", 50_000)]
     df = spark.createDataFrame(rows, "request_id long, client_id string, t long").selectExpr(
         "request_id", "client_id", "timestamp_seconds(t) AS received_at",
         *[f"CAST(NULL AS STRING) AS {f}" for f in ("age", "gender", "exercise", "quality", "duration", "stress")],
