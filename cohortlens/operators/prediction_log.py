@@ -217,7 +217,8 @@ def run_comparison(runs: DataFrame, log: DataFrame) -> DataFrame:
         F.avg(F.when(has_bp, F.abs(diff))).alias("bp_mae"),
         F.count_if(F.col("scored_at") < F.col("trained_at")).alias("early_entries"),
     )
-    return runs.join(per_run, "run_id", "left").select(
+    # At most one row per registered run: bounded like the registry itself.
+    return runs.join(F.broadcast(per_run), "run_id", "left").select(
         "run_id",
         "algorithm",
         "trained_at",
