@@ -34,6 +34,7 @@ REGISTRY_SCHEMA = T.StructType(
         *schemas.MODEL_RUNS.fields,
         T.StructField("fingerprint", T.StringType()),
         T.StructField("model_path", T.StringType()),
+        T.StructField("source_path", T.StringType()),
     ]
 )
 
@@ -63,7 +64,7 @@ def _fit_targets(family: str, cohort: DataFrame) -> dict[str, PipelineModel]:
     return dict(zip(schemas.TARGETS, fitted))
 
 
-def _record_run(spark: SparkSession, family: str, key: str, home: str) -> None:
+def _record_run(spark: SparkSession, family: str, key: str, home: str, source: str) -> None:
     params = schemas.GBT_PARAMS if family == "gbt" else schemas.LOGISTIC_PARAMS
     row = (
         uuid.uuid4().int % (2**62),
@@ -83,13 +84,16 @@ def _record_run(spark: SparkSession, family: str, key: str, home: str) -> None:
         None,
         key,
         home,
+        source,
     )
     record = spark.createDataFrame([row], REGISTRY_SCHEMA)
     record.write.mode("append").parquet(f"{workspace.job_folder(spark, REGISTRY_JOB)}/runs")
 
 
-def train_and_register(spark: SparkSession, family: str, cohort: DataFrame) -> tuple[dict[str, PipelineModel], str]:
-    """Fit both targets of ``family`` on ``cohort``, save them to a new folder and record the run.
+def train_and_register(
+    spark: SparkSession, family: str, cohort: DataFrame, source: str
+) -> tuple[dict[str, PipelineModel], str]:
+    """Fit both targets of ``family`` on ``cohort`` (built from tables at ``source``), save and record the run.
 
     The run is recorded only after both models are saved, so a recorded run
     always points at complete models.
@@ -99,7 +103,7 @@ def train_and_register(spark: SparkSession, family: str, cohort: DataFrame) -> t
     models = _fit_targets(family, cohort)
     for t, m in models.items():
         m.write().save(f"{home}/{t}")
-    _record_run(spark, family, key, home)
+    _record_run(spark, family, key, home, source)
     return models, home
 
 
@@ -112,16 +116,17 @@ def registered_runs(spark: SparkSession) -> DataFrame:
         return tables.empty(spark, REGISTRY_SCHEMA)
 
 
-def latest_model_path(spark: SparkSession, family: str, key: str) -> str | None:
-    """Folder of the newest recorded run of ``family`` trained on cohort ``key``, if any."""
-    row = (
-        registered_runs(spark)
-        .filter((F.col("algorithm") == family) & (F.col("fingerprint") == key))
-        .orderBy(F.col("trained_at").desc())
-        .select("model_path")
-        .first()
-    )
-    return None if row is None else row["model_path"]
+def latest_run(spark: SparkSession, family: str, source: str | None = None, key: str | None = None):
+    """The newest recorded run of ``family`` (for tables at ``source`` / cohort ``key``), or None.
+
+    The registry has one row per training run, so this reads a small table.
+    """
+    cond = F.col("algorithm") == family
+    if source is not None:
+        cond = cond & (F.col("source_path") == source)
+    if key is not None:
+        cond = cond & (F.col("fingerprint") == key)
+    return registered_runs(spark).filter(cond).orderBy(F.col("trained_at").desc()).first()
 
 
 def load_models(path: str) -> dict[str, PipelineModel]:
@@ -129,19 +134,24 @@ def load_models(path: str) -> dict[str, PipelineModel]:
 
 
 def saved_models(spark: SparkSession, base: str, family: str) -> dict[str, PipelineModel]:
-    """Models of ``family`` trained on the current cohort: loaded when recorded, else trained once and saved."""
-    # The fingerprint is one aggregation over the lazy cohort; the cohort is
-    # only written out when models have to be trained.
-    path = latest_model_path(spark, family, fingerprint(cohort_table(spark, base)))
-    if path is None:
-        _, path = train_and_register(spark, family, written_cohort(spark, base))
+    """The newest registered models of ``family`` for the tables at ``base``.
+
+    Scoring jobs only read the registry; deciding when the cohort changed
+    enough to retrain is ``refresh_models_on_new_data``'s job.  When no run is
+    registered yet, the models are trained once and registered.
+    """
+    run = latest_run(spark, family, source=base)
+    if run is None:
+        _, path = train_and_register(spark, family, written_cohort(spark, base), base)
+    else:
+        path = run["model_path"]
     return load_models(path)
 
 
 def train_logistic_models(spark: SparkSession, base: str) -> DataFrame:
     """Fit logistic models of BMI class and pressure, save them, report training rows, classes, accuracy."""
     cohort = written_cohort(spark, base)
-    models, _ = train_and_register(spark, "logistic", cohort)
+    models, _ = train_and_register(spark, "logistic", cohort, base)
     parts = [ml.training_metrics_logistic(models[t], hz.training_rows(cohort, t), t) for t in schemas.TARGETS]
     return parts[0].unionByName(parts[1])
 
@@ -149,7 +159,7 @@ def train_logistic_models(spark: SparkSession, base: str) -> DataFrame:
 def train_gbt_models(spark: SparkSession, base: str) -> DataFrame:
     """Fit boosted trees of BMI class code and pressure, save them, report rows, trees, rmse, accuracy."""
     cohort = written_cohort(spark, base)
-    models, _ = train_and_register(spark, "gbt", cohort)
+    models, _ = train_and_register(spark, "gbt", cohort, base)
     parts = [
         ml.training_metrics_gbt(models[t], hz.training_rows(cohort, t), t, snap=(t == "bmi"))
         for t in schemas.TARGETS
@@ -251,17 +261,16 @@ def refresh_models_on_new_data(spark: SparkSession, base: str) -> DataFrame:
     """Retrain and register both families when the cohort changed since their last registered run.
 
     Returns one row per family: the cohort fingerprint, whether it retrained,
-    and where the current models live.  Scoring jobs pick the new models up
-    because they look models up by the same fingerprint.
+    and where the current models live.  Scoring jobs pick the new run up
+    because they load the newest registered run for the same tables.
     """
     cohort = written_cohort(spark, base)
     key = fingerprint(cohort)
     rows = []
     for family in ml.FAMILIES:
-        home = latest_model_path(spark, family, key)
-        retrained = home is None
-        if retrained:
-            _, home = train_and_register(spark, family, cohort)
+        current = latest_run(spark, family, source=base)
+        retrained = current is None or current["fingerprint"] != key
+        home = current["model_path"] if not retrained else train_and_register(spark, family, cohort, base)[1]
         rows.append((family, key, retrained, home))
     status = spark.createDataFrame(
         rows, "algorithm string, fingerprint string, retrained boolean, model_path string"

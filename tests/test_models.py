@@ -118,7 +118,7 @@ def test_refresh_retrains_only_when_the_cohort_changes(spark, small):
     assert not any(r.retrained for r in again.values())
     for family in ("logistic", "gbt"):
         assert again[family].fingerprint == first[family].fingerprint
-        assert again[family].model_path == training.latest_model_path(spark, family, again[family].fingerprint)
+        assert again[family].model_path == training.latest_run(spark, family, source=small)["model_path"]
         models = training.load_models(again[family].model_path)
         assert set(models) == set(schemas.TARGETS)
 
