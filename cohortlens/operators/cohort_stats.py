@@ -59,20 +59,30 @@ def correlation_by_group(
 
 
 def pairwise_correlations(cohort: DataFrame, columns: Sequence[str] = schemas.NUMERIC_COLUMNS) -> DataFrame:
-    """Correlation of every unordered column pair (x before y): (x, y, corr, pairs), one pass."""
-    entries = []
-    for i, x in enumerate(columns):
-        for y in columns[i + 1 :]:
-            cx, cy = F.col(x).cast("double"), F.col(y).cast("double")
-            entries.append(
-                F.struct(
-                    F.lit(x).alias("x"),
-                    F.lit(y).alias("y"),
-                    pearson(cy, cx).alias("corr"),
-                    pair_count(cy, cx).alias("pairs"),
-                )
+    """Correlation of every unordered column pair (x before y): (x, y, corr, pairs), one pass.
+
+    Each row is expanded into one (x, y) record per pair and grouped by pair.
+    One wide aggregate over all pairs would carry hundreds of buffer fields,
+    more than whole-stage code generation compiles, and run interpreted; the
+    long form keeps a small compiled aggregate with a map-side partial step
+    over just one group per pair.
+    """
+    pairs = [(x, y) for i, x in enumerate(columns) for y in columns[i + 1 :]]
+    records = F.array(
+        *[
+            F.struct(
+                F.lit(x).alias("x"),
+                F.lit(y).alias("y"),
+                F.col(x).cast("double").alias("xv"),
+                F.col(y).cast("double").alias("yv"),
             )
-    return cohort.agg(_rows(entries).alias("r")).select(F.inline("r"))
+            for x, y in pairs
+        ]
+    )
+    long = cohort.select(F.inline(records))
+    return long.groupBy("x", "y").agg(
+        pearson(F.col("yv"), F.col("xv")).alias("corr"), pair_count(F.col("yv"), F.col("xv")).alias("pairs")
+    )
 
 
 def class_counts(cohort_with_source: DataFrame, group: str = "source", label: str = "bmi") -> DataFrame:
