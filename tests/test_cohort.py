@@ -32,3 +32,29 @@ def test_matches_oracle(spark, medium, job, sql):
 def test_written_cohort_equals_lazy_table(spark, small):
     written = cohort.harmonize_cohorts(spark, small)
     assert_same_rows(written.collect(), duck_rows(cohort.HARMONIZED_ROWS_SQL, small))
+
+
+def test_identity_sex_map_leaves_the_cohort_unchanged(spark, small):
+    from cohortlens.operators import harmonize as hz
+    from cohortlens.sources import tables
+
+    sleep, heart = tables.sleep_survey(spark, small), tables.heart_exam(spark, small)
+    values = [r[0] for r in heart.select("sex").distinct().collect() if r[0] is not None]
+    recoded = hz.harmonize(sleep, heart, sex_codes={v: v for v in values})
+    plain = hz.harmonize(sleep, heart)
+    assert recoded.exceptAll(plain).count() == 0 and plain.exceptAll(recoded).count() == 0
+
+
+def test_correlation_ignores_scale_and_row_order(spark, small):
+    from pyspark.sql import functions as F
+
+    from cohortlens.operators import cohort_stats
+
+    base = cohort.cohort_table(spark, small)
+    scaled = base.withColumn("age", F.col("age") * 3).withColumn("exercise", F.col("exercise") * 0.25)
+    shuffled = base.orderBy(F.xxhash64("id", "bmi"))
+    a = {r.feature: r.corr for r in cohort_stats.correlation_report(base).collect()}
+    for other in (scaled, shuffled):
+        b = {r.feature: r.corr for r in cohort_stats.correlation_report(other).collect()}
+        for k in a:
+            assert (a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9
