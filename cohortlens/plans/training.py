@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from cohortlens import schemas, workspace
 from cohortlens.functions import snap_prediction
+from cohortlens.operators import cohort_stats
 from cohortlens.operators import harmonize as hz
 from cohortlens.operators import models as ml
 from cohortlens.operators import prediction_log as pl
@@ -64,7 +65,16 @@ def _fit_targets(family: str, cohort: DataFrame) -> dict[str, PipelineModel]:
     return dict(zip(schemas.TARGETS, fitted))
 
 
-def _record_run(spark: SparkSession, family: str, key: str, home: str, source: str) -> None:
+def _left_out_note(cohort: DataFrame) -> str:
+    """Rows each target's training left out, by reason, as a note for the run record (one small aggregation)."""
+    parts = [
+        f"{r.target}: {r.bad_label} bad label, {r.null_feature} null feature, {r.kept} kept"
+        for r in cohort_stats.training_exclusions(cohort).collect()
+    ]
+    return "rows left out - " + "; ".join(parts)
+
+
+def _record_run(spark: SparkSession, family: str, key: str, home: str, source: str, note: str | None = None) -> None:
     params = schemas.GBT_PARAMS if family == "gbt" else schemas.LOGISTIC_PARAMS
     row = (
         uuid.uuid4().int % (2**62),
@@ -81,7 +91,7 @@ def _record_run(spark: SparkSession, family: str, key: str, home: str, source: s
             params.get("regParam"),
             params.get("seed"),
         ),
-        None,
+        note,
         key,
         home,
         source,
@@ -95,6 +105,8 @@ def train_and_register(
 ) -> tuple[dict[str, PipelineModel], str]:
     """Fit both targets of ``family`` on ``cohort`` (built from tables at ``source``), save and record the run.
 
+    The run record's notes give the rows each target left out, by reason.
+
     The run is recorded only after both models are saved, so a recorded run
     always points at complete models.
     """
@@ -103,7 +115,7 @@ def train_and_register(
     models = _fit_targets(family, cohort)
     for t, m in models.items():
         m.write().save(f"{home}/{t}")
-    _record_run(spark, family, key, home, source)
+    _record_run(spark, family, key, home, source, _left_out_note(cohort))
     return models, home
 
 

@@ -144,3 +144,16 @@ def test_holdout_rows_and_errors(spark, small):
     assert len({r.test_rows for r in rows.values()}) == 1
     for (m, t), r in rows.items():
         assert (r.accuracy is None) == (t == "bp") and r.mae >= 0
+
+
+def test_run_record_reports_left_out_rows(spark, small, logistic_report):
+    run = training.latest_run(spark, "logistic", source=small)
+    excluded = {r.target: r for r in cohort_stats_exclusions(spark, small)}
+    for t in schemas.TARGETS:
+        assert f"{t}: {excluded[t].bad_label} bad label, {excluded[t].null_feature} null feature" in run["notes"]
+
+
+def cohort_stats_exclusions(spark, base):
+    from cohortlens.plans import cohort
+
+    return cohort.training_exclusions(spark, base).collect()
