@@ -125,3 +125,87 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_hot_keys_give_exact_answers(spark, skewed, job, sql):
     assert_same_rows(job(spark, skewed).collect(), duck_rows(sql, skewed))
+
+
+@pytest.fixture(scope="module")
+def skewed_collections(tmp_path_factory):
+    # Made-up collections: one survey document copied 50000 times, one participant with a third of all answers.
+    folder = str(tmp_path_factory.mktemp("skewed_docs"))
+    rng = np.random.default_rng(5)
+    n = 120_000
+    ids = np.array([f"{(1735689600 + i * 17):08x}5e{i:014x}" for i in range(n)])
+    person = np.where(np.arange(n) % 3 == 0, 42, rng.integers(1, 20_000, n)).astype(np.int64)
+    cats = np.array(["Normal", "Obese", "Overweight", "Normal Weight", " normal", None], dtype=object)[rng.integers(0, 6, n)]
+    bp = np.array(["120/80", "130 / 85", "n/a", "", "141/90 mmHg", None], dtype=object)[rng.integers(0, 6, n)]
+    gender = np.array(["Male", "Female", "M", None], dtype=object)[rng.integers(0, 4, n)]
+    copies = 50_000
+
+    def col(values, hot_index=0):
+        return np.concatenate([values, np.repeat(values[hot_index : hot_index + 1], copies)])
+
+    ages = rng.integers(18, 80, n).astype(float)
+    ages[rng.random(n) < 0.05] = np.nan
+    sleep = pa.table(
+        {
+            "id": pa.array(col(ids)),
+            "age": pa.array(col(ages), mask=np.isnan(col(ages)), type=pa.int32()),
+            "bmi_category": pa.array(col(cats), type=pa.string()),
+            "blood_pressure": pa.array(col(bp), type=pa.string()),
+            "daily_steps": pa.array(col(rng.integers(1000, 12000, n)), type=pa.int32()),
+            "gender": pa.array(col(gender), type=pa.string()),
+            "heart_rate": pa.array(col(rng.integers(55, 95, n)), type=pa.int32()),
+            "occupation": pa.array(col(np.array(["Nurse"] * n, dtype=object)), type=pa.string()),
+            "person_id": pa.array(col(person)),
+            "physical_activity_level": pa.array(col(rng.integers(20, 90, n)), type=pa.int32()),
+            "quality_of_sleep": pa.array(col(rng.integers(1, 10, n)), type=pa.int32()),
+            "sleep_disorder": pa.array(col(np.array(["None"] * n, dtype=object)), type=pa.string()),
+            "sleep_duration": pa.array(col(np.round(rng.uniform(4, 9, n), 1))),
+            "stress_level": pa.array(col(rng.integers(1, 10, n)), type=pa.int32()),
+        }
+    )
+    _write(folder, "sleep_survey", sleep)
+    h = 30_000
+    chol = rng.integers(0, 500, h).astype(float)
+    chol[rng.random(h) < 0.05] = np.nan
+    heart = pa.table(
+        {
+            "id": pa.array([f"{(1735689600 + i * 23):08x}5e{i:014x}" for i in range(h)]),
+            "age": pa.array(rng.integers(29, 78, h), type=pa.int32()),
+            "caa": pa.array(rng.integers(0, 5, h), type=pa.int32()),
+            "chol": pa.array(chol, mask=np.isnan(chol), type=pa.int32()),
+            "cp": pa.array(rng.integers(0, 4, h), type=pa.int32()),
+            "exng": pa.array(rng.integers(0, 3, h), type=pa.int32()),
+            "fbs": pa.array(rng.integers(0, 2, h), type=pa.int32()),
+            "oldpeak": pa.array(rng.uniform(0, 6, h)),
+            "output": pa.array(rng.integers(0, 2, h), type=pa.int32()),
+            "restecg": pa.array(rng.integers(0, 3, h), type=pa.int32()),
+            "sex": pa.array(rng.integers(0, 2, h), type=pa.int32()),
+            "slp": pa.array(rng.integers(0, 3, h), type=pa.int32()),
+            "thalachh": pa.array(rng.integers(70, 200, h), type=pa.int32()),
+            "thall": pa.array(rng.integers(0, 4, h), type=pa.int32()),
+            "trtbps": pa.array(rng.integers(94, 200, h), type=pa.int32()),
+        }
+    )
+    _write(folder, "heart_exam", heart)
+    return folder
+
+
+def _collection_cases():
+    from cohortlens.plans import cohort as c
+    from cohortlens.plans import quality as q
+
+    return [
+        (q.duplicate_documents, q.DUPLICATE_DOCUMENTS_SQL),
+        (q.cohort_overview, q.COHORT_OVERVIEW_SQL),
+        (q.sleep_document_checks, q.SLEEP_DOCUMENT_CHECKS_SQL),
+        (q.repeat_participants, q.REPEAT_PARTICIPANTS_SQL),
+        (c.correlation_by_source, c.CORRELATION_BY_SOURCE_SQL),
+        (c.bmi_class_counts, c.BMI_CLASS_COUNTS_SQL),
+        (c.harmonize_with_source, c.HARMONIZED_WITH_SOURCE_SQL),
+    ]
+
+
+@pytest.mark.parametrize("index", range(7))
+def test_hot_documents_give_exact_answers(spark, skewed_collections, index):
+    job, sql = _collection_cases()[index]
+    assert_same_rows(job(spark, skewed_collections).collect(), duck_rows(sql, skewed_collections))
