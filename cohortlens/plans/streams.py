@@ -74,7 +74,7 @@ FROM ({PARSED_REQUESTS_SQL}) AS p WHERE received_at IS NOT NULL GROUP BY 1, 2
 """
 
 REQUEST_QUALITY_BY_HOUR_SQL = f"""
-SELECT date_trunc('hour', received_at) AS hour, count(*) AS requests,
+SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, count(*) AS requests,
        count(*) FILTER (WHERE NOT is_valid) AS invalid,
        count(*) FILTER (WHERE NOT is_valid) / count(*) AS invalid_share
 FROM ({PARSED_REQUESTS_SQL}) AS p GROUP BY 1
