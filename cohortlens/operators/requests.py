@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens import schemas
+from cohortlens import schemas, workspace
 from cohortlens.functions import is_blank, parse_double, parse_int, strip_edges
 
 PARSED_COLUMNS = ("request_id", "client_id", "received_at", *schemas.REQUEST_FIELDS, "is_valid")
@@ -157,6 +157,7 @@ def late_requests(
     # Several branches below read these rows; a reliable checkpoint (in the
     # session's checkpoint folder) computes the de-duplication once and cuts
     # the lineage, so a lost executor does not replay it either.
+    workspace.shared_root(requests.sparkSession)
     located = located.checkpoint(eager=True)
     # One row per coarse range (about oversample * n / rows_per_range rows); the
     # planner broadcasts it when its measured size allows, else it shuffles.

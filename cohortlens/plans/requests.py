@@ -32,7 +32,6 @@ def requests_by_client(spark: SparkSession, base: str) -> DataFrame:
 
 def late_request_report(spark: SparkSession, base: str) -> DataFrame:
     """Requests submitted more than an hour before requests that arrived earlier."""
-    workspace.shared_root(spark)  # makes sure the session has a checkpoint folder
     return rq.late_requests(tables.score_requests(spark, base))
 
 
