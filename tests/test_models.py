@@ -147,13 +147,9 @@ def test_holdout_rows_and_errors(spark, small):
 
 
 def test_run_record_reports_left_out_rows(spark, small, logistic_report):
+    from cohortlens.plans import cohort
+
     run = training.latest_run(spark, "logistic", source=small)
-    excluded = {r.target: r for r in cohort_stats_exclusions(spark, small)}
+    excluded = {r.target: r for r in cohort.training_exclusions(spark, small).collect()}
     for t in schemas.TARGETS:
         assert f"{t}: {excluded[t].bad_label} bad label, {excluded[t].null_feature} null feature" in run["notes"]
-
-
-def cohort_stats_exclusions(spark, base):
-    from cohortlens.plans import cohort
-
-    return cohort.training_exclusions(spark, base).collect()
