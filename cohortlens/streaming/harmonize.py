@@ -17,11 +17,13 @@ means move: an update of one row instead of all of them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens import schemas
+from cohortlens import schemas, workspace
 from cohortlens.functions import activity_proxy, band_cholesterol
 from cohortlens.operators.harmonize import clean_sleep
 from cohortlens.streaming.sinks import commit_batch, read_batches, write_batch
@@ -145,3 +147,14 @@ def cohort_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return sleep_rows.unionByName(filled).select(
         *[F.col(f.name).cast(f.dataType) for f in schemas.COHORT.fields]
     )
+
+
+def publish(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Write the current cohort table as a new Parquet version under ``out_dir/published`` and return it.
+
+    Readers that need a plain table (rather than the merge of stored rows and
+    current means that ``cohort_table`` reads) take the newest version; older
+    versions stay as they were written.
+    """
+    version = f"{out_dir}/published/version={uuid.uuid4().hex}"
+    return workspace.materialize(cohort_table(spark, out_dir), version)

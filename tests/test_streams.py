@@ -80,6 +80,7 @@ def test_incremental_cohort_tracks_means(spark, small, scratch):
     h2.write.mode("append").parquet(hl)
     inc.update(spark, sl, hl, out)
     assert_same_rows(inc.cohort_table(spark, out).collect(), cohort.cohort_table(spark, small).collect())
+    assert_same_rows(inc.publish(spark, out).collect(), cohort.cohort_table(spark, small).collect())
 
 
 def test_scoring_stream_equals_table_scoring(spark, small):
