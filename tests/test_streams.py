@@ -105,3 +105,24 @@ def test_replayed_and_unfinished_batches_are_read_once(spark, scratch):
     write_batch(df, f"{out}/t", 1)  # an attempt that failed before it committed
     got = sorted(tuple(r) for r in read_batches(spark, out, "t", df.schema).collect())
     assert got == [(1, "a"), (2, "b")]
+
+
+def test_scoring_stream_resumes_without_loss_or_repeats(spark, small, scratch):
+    from cohortlens.operators import models as ml
+    from cohortlens.operators.requests import parse_requests
+    from cohortlens.plans.training import saved_models
+
+    models = saved_models(spark, small, "logistic")
+    requests = tables.score_requests(spark, small)
+    first, second = _land_in_two_parts(requests, "request_id")
+    landing, out = f"{scratch}/landing", f"{scratch}/scores"
+    first.write.parquet(landing)
+    feed.score_requests(spark, landing, out, models, files_per_batch=1)
+    second.write.mode("append").parquet(landing)
+    path = feed.score_requests(spark, landing, out, models, files_per_batch=1)
+    streamed = spark.read.parquet(path)
+    expected = ml.score(models, parse_requests(requests).filter("is_valid")).select(
+        "request_id", "bp_prediction", "bmi_prediction"
+    )
+    assert streamed.count() == expected.count() == streamed.select("request_id").distinct().count()
+    assert streamed.exceptAll(expected).count() == 0
