@@ -97,7 +97,11 @@ def _record_run(spark: SparkSession, family: str, key: str, home: str, source: s
         source,
     )
     record = spark.createDataFrame([row], REGISTRY_SCHEMA)
-    record.write.mode("append").parquet(f"{workspace.job_folder(spark, REGISTRY_JOB)}/runs")
+    # One new folder per record: jobs registering at the same time never share
+    # an output folder (and its temporary files).
+    record.write.mode("errorifexists").parquet(
+        f"{workspace.job_folder(spark, REGISTRY_JOB)}/runs/record-{uuid.uuid4().hex}"
+    )
 
 
 def train_and_register(
@@ -123,7 +127,7 @@ def registered_runs(spark: SparkSession) -> DataFrame:
     """Every run this library recorded (empty when none)."""
     path = f"{workspace.job_folder(spark, REGISTRY_JOB)}/runs"
     try:
-        return spark.read.schema(REGISTRY_SCHEMA).parquet(path)
+        return spark.read.schema(REGISTRY_SCHEMA).option("recursiveFileLookup", True).parquet(path)
     except Exception:  # no run recorded yet
         return tables.empty(spark, REGISTRY_SCHEMA)
 
