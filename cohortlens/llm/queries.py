@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlens.llm import token_counts
+from cohortlens.llm import host_rules, piece_codec, token_counts, url_rules
 from cohortlens.sources.tables import table_path
 
 
@@ -22,3 +23,27 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Tokens of every document, and which exceed a 4096-token context."""
     return token_counts.count_tokens(read(spark, base, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def document_piece_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to."""
+    model = tokenizer("piece_bpe_32k.model")
+    encoded = piece_codec.encode(read(spark, base, "documents"), model)
+    digests = encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        "ids",
+    )
+    decoded = piece_codec.decode(digests, model, keep=("doc_id", "n_tokens", "ids_sha256"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_quality_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Measures of every document and whether its own text and its host pass the quality rules."""
+    return host_rules.judge(read(spark, base, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Which pages the URL rules let into the corpus."""
+    return url_rules.judge(read(spark, base, "pages"))
