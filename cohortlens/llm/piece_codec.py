@@ -12,6 +12,7 @@ the job fails if any of its answers differs.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from cohortlens.llm import pieces
 from cohortlens.llm.batches import model_bytes, with_text_results
 
-CACHED = 400_000  # pre-tokens a worker remembers before it starts anew
+CACHED = 800_000  # pre-tokens a worker remembers before it starts anew
 SHORT = 32  # characters; longer pre-tokens are merged again each time
 
 
@@ -74,6 +75,43 @@ class Merger:
         return ids
 
 
+class Encoder:
+    """Merges pre-tokens once and remembers them across the tasks of a worker."""
+
+    def __init__(self, model: bytes) -> None:
+        self.processor = pieces.load(model)
+        self.merger = Merger(self.processor)
+        self.end = np.int32(self.processor.eos_id()).tobytes()
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, split: list[list[str]]) -> list[bytes]:
+        """Little-endian ids with an end id for each text, given as its pre-tokens."""
+        if len(self.known) > CACHED:
+            self.known.clear()
+        fresh = self._merge(list(set().union(*split) - self.known.keys()))
+        self.known.update(fresh)
+        encoded = [b"".join(map(self.known.__getitem__, tokens)) + self.end for tokens in split]
+        for token in fresh:
+            if len(token) > SHORT:
+                del self.known[token]
+        return encoded
+
+    def _merge(self, tokens: list[str]) -> dict[str, bytes]:
+        """Ids of new pre-tokens, compared with the library's answers."""
+        found = {}
+        for token, expected in zip(tokens, self.processor.encode(tokens, num_threads=1), strict=True):
+            ids = self.merger.encode(token)
+            if ids != expected and token:  # the library drops an empty text, which here is a lone mark
+                raise ValueError(f"the library encodes {token[:80]!r} differently")
+            found[token] = np.array(ids, "<i4").tobytes()
+        return found
+
+
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> Encoder:
+    return Encoder(model)
+
+
 def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The id column and ``ids``, the piece ids of each whole text with an end id.
 
@@ -83,29 +121,10 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text: st
     shared = docs.sparkSession.sparkContext.broadcast(model_bytes(model_path))
 
     def start():
-        processor = pieces.load(shared.value)
-        merger, known = Merger(processor), {}
-        end = np.int32(processor.eos_id()).tobytes()
-
-        def learn(tokens: set[str]) -> dict[str, bytes]:
-            """Merge new pre-tokens and compare them with the library's answers."""
-            tokens = list(tokens)
-            found = [merger.encode(token) for token in tokens]
-            for token, ids, expected in zip(tokens, found, processor.encode(tokens, num_threads=1), strict=True):
-                if ids != expected and token:  # the library drops an empty text, which here is a lone mark
-                    raise ValueError(f"the library encodes {token[:80]!r} differently")
-            return {token: np.array(ids, np.int32).tobytes() for token, ids in zip(tokens, found, strict=True)}
+        worker = _encoder(shared.value)
 
         def compute(texts: list) -> list:
-            split = [pieces.pre_tokens(t) if t else [] for t in texts]
-            if len(known) > CACHED:
-                known.clear()
-            fresh = learn(set().union(*split) - known.keys())
-            known.update(fresh)
-            encoded = [b"".join(map(known.__getitem__, tokens)) + end for tokens in split]
-            for token in fresh:
-                if len(token) > SHORT:
-                    del known[token]
+            encoded = worker.encode([pieces.pre_tokens(t) if t else [] for t in texts])
             offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
             return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), np.int32)))]
 

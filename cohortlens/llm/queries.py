@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import host_rules, piece_codec, token_counts, url_rules
+from cohortlens.llm import host_rules, page_text, piece_codec, token_counts, url_rules
 from cohortlens.sources.tables import table_path
 
 
@@ -47,3 +47,8 @@ def document_quality_rules(spark: SparkSession, base: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Which pages the URL rules let into the corpus."""
     return url_rules.judge(read(spark, base, "pages"))
+
+
+def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The article text of every web page."""
+    return page_text.extract(read(spark, base, "pages"))
