@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import host_rules, page_text, piece_codec, token_counts, url_rules
+from cohortlens.llm import host_rules, packing, page_text, piece_codec, token_counts, url_rules
 from cohortlens.sources.tables import table_path
 
 
@@ -52,3 +52,8 @@ def page_url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
     """The article text of every web page."""
     return page_text.extract(read(spark, base, "pages"))
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return packing.pack(read(spark, base, "documents"), tokenizer("byte_bpe_50k.json"))
