@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import host_rules, packing, page_text, piece_codec, token_counts, url_rules
+from cohortlens.llm import (
+    host_rules,
+    near_duplicates,
+    packing,
+    page_text,
+    piece_codec,
+    token_counts,
+    url_rules,
+)
 from cohortlens.sources.tables import table_path
 
 
@@ -57,3 +65,8 @@ def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack(read(spark, base, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The near-duplicate group of every document and which one of each group stays."""
+    return near_duplicates.group(read(spark, base, "documents"))
