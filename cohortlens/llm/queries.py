@@ -13,6 +13,7 @@ from cohortlens.llm import (
     packing,
     page_text,
     piece_codec,
+    repeated_passages,
     token_counts,
     url_rules,
 )
@@ -70,3 +71,15 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate group of every document and which one of each group stays."""
     return near_duplicates.group(read(spark, base, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document once passages of earlier ones are taken out."""
+    docs = read(spark, base, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)) - F.octet_length("kept")).cast("long").alias("n_removed"),
+        (F.size("cuts") / 2).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
