@@ -29,6 +29,7 @@ from cohortlens.llm.components import components
 SHINGLE_WORDS = 5
 BANDS, ROWS = 30, 6  # of 2 million pairs at a similarity of 0.85, about one shares no band
 SKETCH_BITS = 512
+BROADCAST_IDS = 1_000_000  # ids that may be sent to all workers: 16 MB
 
 _SAMPLES = BANDS * ROWS
 _seeds = np.random.default_rng(20)
@@ -195,3 +196,25 @@ def group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percen
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
     )
     return found.withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True)))
+
+
+def keep_one(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
+    """The rows of ``docs`` that ``group`` keeps, all columns unchanged.
+
+    Rows that share an id are one document; if several are kept, the one with
+    the smallest content stays.  Rows without an id all stay.
+    """
+    groups = group(docs, id_column, text, percent).where(F.col(id_column).isNotNull())
+    ids = groups.groupBy(F.col(id_column).alias("__id")).agg(
+        F.bool_and("kept").alias("__kept"), F.count(F.lit(1)).alias("__rows")
+    )
+    ids = ids.where("not __kept or __rows > 1").checkpoint()
+    # Few ids go to the texts; for many, the texts are shuffled to them.
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    marked = docs.join(ids, F.col(id_column) == F.col("__id"), "left").where("__kept is null or __kept")
+    single = marked.where("__id is null").drop("__id", "__kept", "__rows")
+    repeated = marked.where("__id is not null").drop("__id", "__kept", "__rows")
+    row = F.struct(*(F.col(c) for c in docs.columns))
+    repeated = repeated.groupBy(id_column).agg(F.min(row).alias("__row")).select("__row.*")
+    return single.unionByName(repeated)

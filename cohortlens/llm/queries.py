@@ -13,12 +13,17 @@ from cohortlens.llm import (
     packing,
     page_text,
     piece_codec,
+    quality_grades,
     repeated_passages,
     token_counts,
     url_rules,
+    vector_graph,
 )
 from cohortlens.sources.tables import table_path
 
+BEST_GRADE = 2  # of 0, 1 and 2
+LEAST_CHANCE = 0.5  # of the best grade, for a document to be kept
+
 
 def tokenizer(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -75,11 +80,29 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document once passages of earlier ones are taken out."""
-    docs = read(spark, base, "documents").select("doc_id", "text")
-    return repeated_passages.remove_repeats(docs).select(
+    return repeated_passages.remove_repeats(read(spark, base, "documents")).select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        (F.coalesce(F.octet_length("text"), F.lit(0)) - F.octet_length("kept")).cast("long").alias("n_removed"),
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         (F.size("cuts") / 2).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Graded ratings from labels: one point for good quality and one for not being toxic."""
+    return read(spark, base, "labels").select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+
+
+def document_quality_grades(spark: SparkSession, base: str) -> DataFrame:
+    """Expected grade of every document and whether it likely deserves the best one."""
+    docs = read(spark, base, "documents")
+    model = quality_grades.fit(docs, ratings(spark, base))
+    graded = quality_grades.grade(docs, model, wanted=BEST_GRADE)
+    return graded.withColumn("kept", F.col("tail_probability") >= LEAST_CHANCE)
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    vectors = read(spark, base, "embeddings")
+    return vector_graph.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))

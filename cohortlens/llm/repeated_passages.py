@@ -222,24 +222,51 @@ def find_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     return with_text_results(gathered, "parts", "cuts array<int>", lambda: _united, ["id"])
 
 
+def _with_cuts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """``docs`` and ``__cuts``, the ranges to take out of each text; null where there are none."""
+    cuts = find_repeats(docs, id_column, text).select(F.col("id").alias("__id"), F.col("cuts").alias("__cuts")).checkpoint()
+    # Few cuts go to the texts; for many, the texts are shuffled to them.
+    if (cuts.agg(F.sum(F.size("__cuts") + 8)).first()[0] or 0) <= BROADCAST_CUTS:
+        cuts = F.broadcast(cuts)
+    return docs.join(cuts, F.col(id_column) == F.col("__id"), "left").drop("__id")
+
+
+def _remaining(row: dict) -> bytes:
+    data, cuts = (row["text"] or "").encode(), row["cuts"] or []
+    return b"".join(data[a:b] for a, b in zip([0, *cuts[1::2]], [*cuts[::2], len(data)], strict=True))
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``kept``, the remaining bytes of each text, and the ``cuts`` that were taken out.
+    """The id, ``n_bytes`` of the text, ``kept``, its remaining bytes, and the ``cuts`` taken out.
 
-    One row per input row.  A null text counts as empty.  The two new columns
-    must not be in ``docs`` yet.
+    One row per input row.  A null text counts as empty.  Other columns of
+    ``docs`` are ignored, whatever their names.
     """
-    cuts = find_repeats(docs, id_column, text).select(F.col("id").alias("__id"), "cuts").checkpoint()
-    # Few cuts go to the texts; for many, the texts are shuffled to them.
-    if (cuts.agg(F.sum(F.size("cuts") + 8)).first()[0] or 0) <= BROADCAST_CUTS:
-        cuts = F.broadcast(cuts)
-    joined = docs.join(cuts, F.col(id_column) == F.col("__id"), "left").drop("__id")
-    joined = joined.withColumn("cuts", F.coalesce("cuts", F.array().cast("array<int>")))
+    rows = _with_cuts(docs.select(id_column, text), id_column, text).select(
+        id_column,
+        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
+        F.coalesce("__cuts", F.array().cast("array<int>")).alias("cuts"),
+        F.struct(F.col(text).alias("text"), F.col("__cuts").alias("cuts")).alias("both"),
+    )
+    keep = [id_column, "n_bytes", "cuts"]
+    return with_text_results(rows, "both", "kept binary", lambda: lambda part: [[_remaining(row) for row in part]], keep)
 
-    def remaining(row: dict) -> bytes:
-        data, cuts = (row["text"] or "").encode(), row["cuts"]
-        return b"".join(data[a:b] for a, b in zip([0, *cuts[1::2]], [*cuts[::2], len(data)], strict=True))
 
-    both = joined.withColumn("__both", F.struct(F.col(text).alias("text"), "cuts"))
-    return with_text_results(
-        both, "__both", "kept binary", lambda: lambda rows: [[remaining(row) for row in rows]], joined.columns
+def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: str = "n_chars") -> DataFrame:
+    """``docs`` with repeated passages taken out of the texts, all columns in place.
+
+    A character of which a cut took some bytes goes with them.  If there is a
+    column ``length``, it is set to the characters left where a text changed.
+    """
+    cut = _with_cuts(docs, id_column, text)
+    changed = cut.where("__cuts is not null").withColumn("__both", F.struct(F.col(text).alias("text"), F.col("__cuts").alias("cuts")))
+    decoded = with_text_results(
+        changed,
+        "__both",
+        "__left string",
+        lambda: lambda part: [[_remaining(row).decode("utf-8", "ignore") for row in part]],
+        docs.columns,
     )
+    new = {text: F.col("__left")} | ({length: F.length("__left").cast(docs.schema[length].dataType)} if length in docs.columns else {})
+    decoded = decoded.select(*(new.get(c, F.col(c)).alias(c) for c in docs.columns))
+    return cut.where("__cuts is null").drop("__cuts").unionByName(decoded)
