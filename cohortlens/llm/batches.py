@@ -24,12 +24,14 @@ def with_text_results(
     results: str,
     start: Callable[[], Callable[[list], list]],
     keep: Iterable[str] = (),
+    as_arrow: bool = False,
 ) -> DataFrame:
     """The ``keep`` columns of ``df`` plus ``results``, computed from column ``text``.
 
     ``results`` is a DDL list of columns.  ``start`` runs once per task and
-    returns a function from a list of texts (None for a null) to one list of
-    values per result column.  Only ``keep`` and ``text`` leave the scan.
+    returns a function from a list of texts (None for a null), or with
+    ``as_arrow`` their Arrow array, to one list or array of values per result
+    column.  Only ``keep`` and ``text`` leave the scan.
     """
     keep = list(keep)
     added = T._parse_datatype_string(results)
@@ -41,7 +43,8 @@ def with_text_results(
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
-                values = compute(part.column(len(keep)).to_pylist())
+                texts = part.column(len(keep))
+                values = compute(texts if as_arrow else texts.to_pylist())
                 columns = [part.column(i).cast(arrow.field(i).type) for i in range(len(keep))]
                 for value, field in zip(values, list(arrow)[len(keep) :], strict=True):
                     columns.append(value if isinstance(value, pa.Array) else pa.array(value, field.type))

@@ -151,12 +151,17 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "ids", keep: tuple[st
                 return b""
             return " ⁇ ".encode() if processor.is_unknown(i) else processor.id_to_piece(i).replace(pieces.MARK, " ").encode()
 
-        surfaces = [surface(i) for i in range(processor.get_piece_size())]
-
-        def compute(rows: list) -> list:
-            joined = (b"".join(map(surfaces.__getitem__, row or ())) for row in rows)
+        surfaces = pa.array([surface(i) for i in range(processor.get_piece_size())], pa.binary())
+
+        def compute(rows: pa.ListArray) -> list:
+            # The chosen surfaces lie one after the other, so texts are stretches of one buffer.
+            chosen = surfaces.take(rows.flatten())
+            ends = np.frombuffer(chosen.buffers()[1], np.int32, len(chosen) + 1)
+            bounds = ends[np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])].tolist()
+            data = chosen.buffers()[2].to_pybytes()
+            joined = (data[a:b] for a, b in zip(bounds, bounds[1:]))
             return [[text.removeprefix(b" ").decode("utf-8", "replace") for text in joined]]
 
         return compute
 
-    return with_text_results(encoded, ids, "decoded string", start, keep)
+    return with_text_results(encoded, ids, "decoded string", start, keep, as_arrow=True)
