@@ -11,7 +11,7 @@ from cohortlens.functions.codes import (
     recode_int,
     snap_prediction,
 )
-from cohortlens.functions.stats import pair_count, pearson, share
+from cohortlens.functions.stats import pair_count, pearson, row_hash, share
 from cohortlens.functions.text import (
     created_at_from_object_id,
     is_blank,
@@ -35,6 +35,7 @@ __all__ = [
     "parse_int",
     "pearson",
     "recode_int",
+    "row_hash",
     "share",
     "snap_prediction",
     "strip_edges",

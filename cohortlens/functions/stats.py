@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,12 @@ def pair_count(y: Column, x: Column) -> Column:
 def share(part: Column, whole: Column) -> Column:
     """part / whole as a double, NULL when whole is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def row_hash(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of a row's ``columns``; NULLs count, so values can't move between columns unseen."""
+    parts = []
+    for name in columns:
+        column = F.col(f"`{name}`")
+        parts += [column, column.isNull()]
+    return F.xxhash64(*parts)

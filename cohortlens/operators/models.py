@@ -9,6 +9,7 @@ tree reduction, boosted trees aggregate split statistics per executor.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,6 +25,9 @@ from cohortlens.functions import snap_prediction
 
 FAMILIES = ("logistic", "gbt")
 
+# Small enough that a few thousand rows already keep several cores busy.
+ROWS_PER_PARTITION = 10_000
+
 
 def prediction_column(target: str) -> str:
     return f"{target}_prediction"
@@ -80,14 +84,13 @@ def label_ready(rows: DataFrame, target: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give a small table at least one partition per core, so every core works on each iteration.
+    """Deal training rows over partitions of about ``ROWS_PER_PARTITION``, the same ones on every cluster.
 
-    Iterative fitters make one pass per iteration; a table that fits in one
-    or two files would otherwise run them on one or two cores.  Large tables
-    already have more partitions than cores and are left as they are.
+    Fitted trees depend on how rows are dealt and ordered, so both follow
+    from the rows alone: neither cores nor input files play a part.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    partitions = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    return rows.repartition(partitions, "id").sortWithinPartitions(*rows.columns)
 
 
 def fit(family: str, target: str, training: DataFrame, **overrides) -> PipelineModel:

@@ -21,10 +21,15 @@ def distinct_entries(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["log_id"])
 
 
+def has_known_class() -> F.Column:
+    """Whether the follow-up found a BMI class."""
+    return F.col("bmi_label").isNotNull() & (F.col("bmi_label") >= 0)
+
+
 def with_outcome(entries: DataFrame) -> DataFrame:
     """Add bmi_snapped, predicted (class or NULL), evaluated and correct flags."""
     snapped = snap_prediction(F.col("bmi_prediction"))
-    evaluated = F.col("bmi_label").isNotNull() & (F.col("bmi_label") >= 0)
+    evaluated = has_known_class()
     return entries.select(
         "*",
         snapped.alias("bmi_snapped"),
@@ -34,6 +39,11 @@ def with_outcome(entries: DataFrame) -> DataFrame:
     )
 
 
+def evaluated_entries(log: DataFrame) -> DataFrame:
+    """Distinct entries with a known follow-up class; the others leave before copies are removed."""
+    return with_outcome(distinct_entries(log.filter(has_known_class())))
+
+
 def utc_month(ts: F.Column) -> F.Column:
     """'YYYY-MM' of a timestamp in UTC, whatever the session time zone."""
     day = F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
@@ -48,7 +58,7 @@ def snapped_predictions(log: DataFrame) -> DataFrame:
 def correct_predictions(log: DataFrame) -> DataFrame:
     """Evaluated entries whose snapped prediction equals the follow-up label."""
     return (
-        with_outcome(distinct_entries(log))
+        evaluated_entries(log)
         .filter(F.col("correct"))
         .select("log_id", "run_id", "bmi_snapped", "bmi_label")
     )
@@ -80,7 +90,7 @@ def accuracy_by_run(log: DataFrame) -> DataFrame:
 
 def accuracy_by_month(log: DataFrame) -> DataFrame:
     """Per run and UTC month of scored_at with evaluated entries: evaluated, correct, accuracy."""
-    scored = with_outcome(distinct_entries(log)).filter(F.col("evaluated"))
+    scored = evaluated_entries(log)
     agg = scored.groupBy("run_id", utc_month(F.col("scored_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("evaluated"), F.count_if(F.col("correct")).alias("correct")
     )
@@ -89,7 +99,7 @@ def accuracy_by_month(log: DataFrame) -> DataFrame:
 
 def confusion_matrix(log: DataFrame) -> DataFrame:
     """Evaluated entries per (run, follow-up class, predicted class or NULL)."""
-    scored = with_outcome(distinct_entries(log)).filter(F.col("evaluated"))
+    scored = evaluated_entries(log)
     return scored.groupBy("run_id", "bmi_label", "predicted").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -99,7 +109,7 @@ def f1_by_class(log: DataFrame, classes: tuple[float, ...] = schemas.BMI_CLASSES
     One aggregation per run computes all classes' counts; an entry with no
     predicted class counts against recall only.
     """
-    scored = with_outcome(distinct_entries(log)).filter(F.col("evaluated"))
+    scored = evaluated_entries(log)
     entries = []
     for k in classes:
         lit_k = F.lit(float(k))
@@ -135,7 +145,7 @@ def weighted_f1(per_class: DataFrame) -> DataFrame:
 
 def bp_error_by_run(log: DataFrame) -> DataFrame:
     """Per run: n, mae, rmse, bias of bp_prediction against bp_label over entries with both."""
-    pairs = distinct_entries(log).filter(F.col("bp_prediction").isNotNull() & F.col("bp_label").isNotNull())
+    pairs = distinct_entries(log.filter(F.col("bp_prediction").isNotNull() & F.col("bp_label").isNotNull()))
     diff = F.col("bp_prediction") - F.col("bp_label").cast("double")
     return pairs.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -147,7 +157,7 @@ def bp_error_by_run(log: DataFrame) -> DataFrame:
 
 def majority_class_baseline(log: DataFrame) -> DataFrame:
     """Per run: most common follow-up class (ties to the smallest), its share, the run's accuracy, beats."""
-    scored = with_outcome(distinct_entries(log)).filter(F.col("evaluated"))
+    scored = evaluated_entries(log)
     per_label = scored.groupBy("run_id", "bmi_label").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("correct")).alias("hits")
     )
@@ -205,10 +215,7 @@ def orphan_predictions(log: DataFrame, requests: DataFrame) -> DataFrame:
 def run_comparison(runs: DataFrame, log: DataFrame) -> DataFrame:
     """Each registered run's settings beside how its served predictions fared."""
     scored = with_outcome(distinct_entries(log))
-    # The run registry holds one row per training run (a fixed, small table
-    # that does not grow with the log), so broadcasting it is bounded; the log
-    # is never shuffled by run_id, where one run serves a large share.
-    with_run = scored.join(F.broadcast(runs.select("run_id", "trained_at")), "run_id", "inner")
+    with_run = scored.join(runs.select("run_id", "trained_at"), "run_id", "inner")
     diff = F.col("bp_prediction") - F.col("bp_label").cast("double")
     has_bp = F.col("bp_prediction").isNotNull() & F.col("bp_label").isNotNull()
     per_run = with_run.groupBy("run_id").agg(
@@ -217,8 +224,7 @@ def run_comparison(runs: DataFrame, log: DataFrame) -> DataFrame:
         F.avg(F.when(has_bp, F.abs(diff))).alias("bp_mae"),
         F.count_if(F.col("scored_at") < F.col("trained_at")).alias("early_entries"),
     )
-    # At most one row per registered run: bounded like the registry itself.
-    return runs.join(F.broadcast(per_run), "run_id", "left").select(
+    return runs.join(per_run, "run_id", "left").select(
         "run_id",
         "algorithm",
         "trained_at",

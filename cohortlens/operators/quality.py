@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.functions import created_at_from_object_id, encode_bmi_category, encode_gender, extract_systolic, is_blank
+from cohortlens.functions import (
+    created_at_from_object_id,
+    encode_bmi_category,
+    encode_gender,
+    extract_systolic,
+    is_blank,
+    row_hash,
+)
 
 
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -36,12 +43,10 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 def repeated_ids(df: DataFrame, collection: str, key: str = "id") -> DataFrame:
     """Ids found in two or more rows: copies, and whether all copies are equal in every column.
 
-    First every distinct row is counted (a hash aggregation keyed on the whole
-    row, with NULLs equal; repeated rows collapse on each executor before the
-    shuffle), then each id sums its rows and counts its distinct variants.
-    An id is identical when it has exactly one variant.
+    Rows are compared by a hash of all their columns, so only ids and hashes
+    are shuffled.  An id is identical when it has exactly one variant.
     """
-    variants = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+    variants = df.groupBy(key, row_hash(df.columns).alias("variant")).agg(F.count(F.lit(1)).alias("n"))
     per_id = variants.groupBy(key).agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
     return per_id.filter(F.col("copies") >= 2).select(
         F.lit(collection).alias("collection"),
@@ -72,16 +77,18 @@ def overview(df: DataFrame, collection: str, key: str = "id") -> DataFrame:
     )
 
 
-def flag_problems(df: DataFrame, checks: Sequence[tuple[str, Column]], key: str = "id") -> DataFrame:
-    """Per distinct id with at least one failing check: problems (in check order) and copies."""
-    flags = [F.max(cond.cast("int")).alias(f"f{i}") for i, (_, cond) in enumerate(checks)]
-    grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies"), *flags)
-    problems = F.array_compact(
-        F.array(*[F.when(F.col(f"f{i}") == 1, F.lit(code)) for i, (code, _) in enumerate(checks)])
-    )
-    return grouped.select(F.col(key).alias("id"), problems.alias("problems"), "copies").filter(
-        F.size("problems") > 0
-    )
+def flag_problems(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Documents with at least one failing check, whole, with ``problems`` in check order."""
+    problems = F.array_compact(F.array(*[F.when(failed, F.lit(code)) for code, failed in checks]))
+    return df.withColumn("problems", problems).filter(F.size("problems") > 0)
+
+
+def problem_report(flagged: DataFrame, checks: Sequence[tuple[str, Column]], key: str = "id") -> DataFrame:
+    """Per flagged id: ``problems`` in check order and the number of ``copies``."""
+    found = [F.max(F.array_contains("problems", code)).alias(f"f{i}") for i, (code, _) in enumerate(checks)]
+    grouped = flagged.groupBy(key).agg(F.count(F.lit(1)).alias("copies"), *found)
+    problems = F.array_compact(F.array(*[F.when(F.col(f"f{i}"), F.lit(code)) for i, (code, _) in enumerate(checks)]))
+    return grouped.select(F.col(key).alias("id"), problems.alias("problems"), "copies")
 
 
 def heart_checks() -> list[tuple[str, Column]]:
@@ -111,16 +118,6 @@ def sleep_checks() -> list[tuple[str, Column]]:
     ]
 
 
-def heart_problems(heart: DataFrame) -> DataFrame:
-    """Heart documents whose values the cohort table would band or fill doubtfully."""
-    return flag_problems(heart, [(c, F.coalesce(e, F.lit(False))) for c, e in heart_checks()])
-
-
-def sleep_problems(sleep: DataFrame) -> DataFrame:
-    """Sleep documents whose values the cohort table cannot use as given."""
-    return flag_problems(sleep, [(c, F.coalesce(e, F.lit(False))) for c, e in sleep_checks()])
-
-
 def repeat_participants(sleep: DataFrame) -> DataFrame:
     """Participants with two or more distinct answers: answers, category texts given, age span.
 

@@ -8,11 +8,14 @@ group with map-side partial aggregation.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens import schemas, workspace
-from cohortlens.functions import is_blank, parse_double, parse_int, strip_edges
+from cohortlens import schemas
+from cohortlens.functions import is_blank, parse_double, parse_int, row_hash, strip_edges
 
 PARSED_COLUMNS = ("request_id", "client_id", "received_at", *schemas.REQUEST_FIELDS, "is_valid")
 
@@ -28,11 +31,22 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.distinct()
 
 
+def distinct_values(requests: DataFrame, *wanted: Column | str) -> DataFrame:
+    """``wanted`` for one of each repeated request; a row hash stands in for the columns left out."""
+    narrow = requests.select(F.col("request_id").alias("_id"), row_hash(requests.columns).alias("_row"), *wanted)
+    return narrow.distinct().drop("_id", "_row")
+
+
 def typed_field(name: str, raw: Column) -> Column:
     """The typed value of form field ``name``, NULL when it does not parse."""
     return parse_int(raw) if name in schemas.REQUEST_INTEGER_FIELDS else parse_double(raw)
 
 
+def all_typed(fields: list[Column]) -> Column:
+    """Whether every form field parsed."""
+    return reduce(Column.__and__, [field.isNotNull() for field in fields])
+
+
 def parse_fields(requests: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Type the six form fields and add ``is_valid`` (all six parse).
 
@@ -42,15 +56,14 @@ def parse_fields(requests: DataFrame, keep_raw: bool = False) -> DataFrame:
     typed = [typed_field(f, F.col(f)).alias(f) for f in schemas.REQUEST_FIELDS]
     raw = [F.col(f).alias(f"raw_{f}") for f in schemas.REQUEST_FIELDS] if keep_raw else []
     out = requests.select("request_id", "client_id", "received_at", *typed, *raw)
-    valid = F.lit(True)
-    for f in schemas.REQUEST_FIELDS:
-        valid = valid & F.col(f).isNotNull()
-    return out.withColumn("is_valid", valid)
+    return out.withColumn("is_valid", all_typed([F.col(f) for f in schemas.REQUEST_FIELDS]))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Distinct requests with typed fields and ``is_valid``."""
-    return parse_fields(distinct_requests(requests))
+    typed = [typed_field(f, F.col(f)).alias(f) for f in schemas.REQUEST_FIELDS]
+    rows = distinct_values(requests, "request_id", "client_id", "received_at", *typed)
+    return rows.withColumn("is_valid", all_typed([F.col(f) for f in schemas.REQUEST_FIELDS]))
 
 
 def quarantine_rows(parsed_with_raw: DataFrame) -> DataFrame:
@@ -76,26 +89,28 @@ def is_missing(raw: Column) -> Column:
 
 def validation_summary(requests: DataFrame) -> DataFrame:
     """Per form field: requests, missing, unparseable (fails to parse but not missing)."""
-    d = distinct_requests(requests)
-    entries = []
+    flags = []
     for f in schemas.REQUEST_FIELDS:
-        raw = F.col(f)
-        missing = is_missing(raw)
-        fails = typed_field(f, raw).isNull()
-        entries.append(
-            F.struct(
-                F.lit(f).alias("field"),
-                F.count(F.lit(1)).alias("requests"),
-                F.count_if(missing).alias("missing"),
-                F.count_if(fails & ~missing).alias("unparseable"),
-            )
+        missing = is_missing(F.col(f))
+        fails = typed_field(f, F.col(f)).isNull()
+        flags += [missing.alias(f"missing_{f}"), (fails & ~missing).alias(f"unparseable_{f}")]
+    d = distinct_values(requests, *flags)
+    entries = [
+        F.struct(
+            F.lit(f).alias("field"),
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(F.col(f"missing_{f}")).alias("missing"),
+            F.count_if(F.col(f"unparseable_{f}")).alias("unparseable"),
         )
+        for f in schemas.REQUEST_FIELDS
+    ]
     return d.agg(F.array(*entries).alias("r")).select(F.inline("r"))
 
 
 def by_client(requests: DataFrame) -> DataFrame:
     """Per client (NULL is one group): requests, invalid, first and last received_at."""
-    parsed = parse_requests(requests)
+    valid = all_typed([typed_field(f, F.col(f)) for f in schemas.REQUEST_FIELDS]).alias("is_valid")
+    parsed = distinct_values(requests, "client_id", "received_at", valid)
     return parsed.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(~F.col("is_valid")).alias("invalid"),
@@ -116,75 +131,41 @@ def utc_hour(ts: Column) -> Column:
 
 
 def late_requests(
-    requests: DataFrame,
-    threshold_seconds: float = 3600.0,
-    rows_per_range: int = 1_000_000,
-    oversample: int = 4,
+    requests: DataFrame, threshold_seconds: float = 3600.0, rows_per_range: int = 1_000_000
 ) -> DataFrame:
     """Requests submitted well before earlier-arriving ones, with how late each was.
 
-    ``high`` is the greatest received_at among requests with a smaller
-    request_id (ids rise with arrival).  The running maximum over the whole
-    feed avoids a single-partition window by cutting ids into contiguous
-    ranges of about ``rows_per_range`` rows:
-
-    1. copies of a request collapse first (hash aggregation, so even a huge
-       group of copies is reduced on every executor before the shuffle);
-    2. ids are cut into ``oversample`` times more equal-width coarse ranges
-       than needed, each coarse range is counted, and a dense one is split
-       into as many equal-width sub-ranges as its count needs, so bursts of
-       arrivals do not pile into one range;
-    3. each range's maximum is carried forward over the small table of
-       ranges, and the maximum inside a range is a window partitioned by range.
-
-    The de-duplicated, located rows are checkpointed once, since three
-    branches of the plan read them; the session needs a checkpoint folder.
+    The greatest ``received_at`` among requests with a smaller request_id (ids
+    rise with arrival) is a running maximum over the whole feed.  Copies
+    collapse first; then ids are cut into ranges of about ``rows_per_range``
+    rows at sampled boundaries, so ids far apart or in bursts still share out
+    evenly.  Each range's maximum is carried forward over the small table of
+    ranges, and the maximum inside a range is a window of its own.
     """
     present = requests.filter(F.col("received_at").isNotNull())
-    d = present.select("request_id", "client_id", "received_at").distinct()
-    # One row of id statistics (copies counted, which only adds ranges):
-    # bounded, so broadcasting it is safe.
-    stats = present.agg(
-        F.min("request_id").alias("lo"), F.max("request_id").alias("hi"), F.count(F.lit(1)).alias("n")
-    )
-    coarse_n = F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(oversample) / F.lit(rows_per_range)))
-    width = F.greatest(F.lit(1.0), (F.col("hi").cast("double") - F.col("lo").cast("double") + 1) / coarse_n)
-    # Position of an id in units of coarse ranges: monotone in the id.
-    position = (F.col("request_id").cast("double") - F.col("lo").cast("double")) / width
-    located = d.crossJoin(F.broadcast(stats)).select(
-        "request_id", "client_id", "received_at", position.alias("position")
-    ).withColumn("coarse", F.floor("position").cast("long"))
-    # Several branches below read these rows; a reliable checkpoint (in the
-    # session's checkpoint folder) computes the de-duplication once and cuts
-    # the lineage, so a lost executor does not replay it either.
-    workspace.shared_root(requests.sparkSession)
-    located = located.checkpoint(eager=True)
-    # One row per coarse range (about oversample * n / rows_per_range rows); the
-    # planner broadcasts it when its measured size allows, else it shuffles.
-    dense = located.groupBy("coarse").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_range)).cast("long").alias("splits")
-    )
-    sub = F.least(
-        F.col("splits") - 1,
-        F.floor((F.col("position") - F.col("coarse")) * F.col("splits")).cast("long"),
-    )
-    keyed = located.join(dense, "coarse").select(
-        "request_id", "client_id", "received_at", "coarse", sub.alias("sub")
-    )
-    ranges = ["coarse", "sub"]
+    ranges = max(1, math.ceil(present.count() / rows_per_range))
+    located = in_id_ranges(present.select("request_id", "client_id", "received_at").distinct(), ranges)
+    # Read twice below, so computed once; a lost executor does not replay it either.
+    located = located.checkpoint()
     carried = (
-        keyed.groupBy(*ranges)
+        located.groupBy("range")
         .agg(F.max("received_at").alias("range_high"))
         .select(
-            *ranges,
+            "range",
             F.max("range_high")
-            .over(Window.orderBy(*ranges).rowsBetween(Window.unboundedPreceding, -1))
+            .over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
             .alias("before_high"),
         )
     )
-    earlier = Window.partitionBy(*ranges).orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
-    joined = keyed.join(carried, ranges)
+    earlier = Window.partitionBy("range").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
     high = F.greatest(F.col("before_high"), F.max("received_at").over(earlier))
     lateness = (F.unix_micros(high) - F.unix_micros(F.col("received_at"))) / F.lit(1_000_000.0)
-    scored = joined.select("request_id", "client_id", "received_at", lateness.alias("lateness_seconds"))
+    scored = located.join(carried, "range").select(
+        "request_id", "client_id", "received_at", lateness.alias("lateness_seconds")
+    )
     return scored.filter(F.col("lateness_seconds") > F.lit(threshold_seconds))
+
+
+def in_id_ranges(requests: DataFrame, ranges: int) -> DataFrame:
+    """Rows with ``range``, the number of the contiguous id range they fall in, all of similar size."""
+    return requests.repartitionByRange(ranges, "request_id").withColumn("range", F.spark_partition_id())

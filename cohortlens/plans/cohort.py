@@ -21,13 +21,13 @@ def cohort_table(spark: SparkSession, base: str, keep_source: bool = False) -> D
     return hz.harmonize(tables.sleep_survey(spark, base), tables.heart_exam(spark, base), keep_source=keep_source)
 
 
-def harmonize_cohorts(spark: SparkSession, base: str) -> DataFrame:
+def harmonize_cohorts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Build the nine-column cohort table, write it as Parquet, and return the written rows.
 
     The write is the hand-off to training and scoring jobs; a failed write
     raises.  Returns the table read back from its files.
     """
-    out = workspace.run_folder(spark, "harmonized")
+    out = out_dir or workspace.run_folder(spark, "harmonized")
     return workspace.materialize(cohort_table(spark, base), out)
 
 

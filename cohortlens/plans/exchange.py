@@ -9,9 +9,9 @@ from cohortlens.plans.cohort import cohort_table
 from cohortlens.sources import collections, delimited
 
 
-def export_harmonized_csv(spark: SparkSession, base: str) -> DataFrame:
+def export_harmonized_csv(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write the cohort table as headerless CSV to a new folder and return the files read back by position."""
-    out = workspace.run_folder(spark, "exports/harmonized_csv")
+    out = out_dir or workspace.run_folder(spark, "exports/harmonized_csv")
     delimited.write_cohort_csv(cohort_table(spark, base), out)
     return delimited.read_cohort_csv(spark, out)
 

@@ -30,16 +30,21 @@ def cohort_overview(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def heart_document_checks(spark: SparkSession, base: str) -> DataFrame:
-    """Flag doubtful heart documents and write them to a quarantine table; returns that table."""
-    flagged = q.heart_problems(tables.heart_exam(spark, base))
-    return workspace.materialize(flagged, workspace.run_folder(spark, "quarantine/heart_exam"))
+def _quarantine(documents: DataFrame, checks: list, out: str) -> DataFrame:
+    """Write the flagged documents, all columns and their problems, to ``out``; returns the report per id."""
+    return q.problem_report(workspace.materialize(q.flag_problems(documents, checks), out), checks)
 
 
-def sleep_document_checks(spark: SparkSession, base: str) -> DataFrame:
-    """Flag unusable sleep documents and write them to a quarantine table; returns that table."""
-    flagged = q.sleep_problems(tables.sleep_survey(spark, base))
-    return workspace.materialize(flagged, workspace.run_folder(spark, "quarantine/sleep_survey"))
+def heart_document_checks(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write doubtful heart documents whole to a quarantine table; returns each id's problems."""
+    out = out_dir or workspace.run_folder(spark, "quarantine/heart_exam")
+    return _quarantine(tables.heart_exam(spark, base), q.heart_checks(), out)
+
+
+def sleep_document_checks(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write unusable sleep documents whole to a quarantine table; returns each id's problems."""
+    out = out_dir or workspace.run_folder(spark, "quarantine/sleep_survey")
+    return _quarantine(tables.sleep_survey(spark, base), q.sleep_checks(), out)
 
 
 def repeat_participants(spark: SparkSession, base: str) -> DataFrame:

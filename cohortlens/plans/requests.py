@@ -14,10 +14,10 @@ def parse_score_requests(spark: SparkSession, base: str) -> DataFrame:
     return rq.parse_requests(tables.score_requests(spark, base))
 
 
-def quarantine_invalid_requests(spark: SparkSession, base: str) -> DataFrame:
+def quarantine_invalid_requests(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write requests whose fields cannot be typed to a quarantine table; returns that table."""
     bad = rq.invalid_requests(tables.score_requests(spark, base))
-    return workspace.materialize(bad, workspace.run_folder(spark, "quarantine/score_requests"))
+    return workspace.materialize(bad, out_dir or workspace.run_folder(spark, "quarantine/score_requests"))
 
 
 def request_validation_summary(spark: SparkSession, base: str) -> DataFrame:

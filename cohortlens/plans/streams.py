@@ -1,10 +1,10 @@
 """Continuous jobs run over a folder of input tables.
 
 Each job watches its input table as a file stream, processes everything
-present, records its progress in a checkpoint under a fresh shared folder,
-and returns the table it maintains.  Run against a landing folder that keeps
-receiving files, the same functions in ``cohortlens.streaming`` pick up only
-what is new on each run.
+present, records its progress, and returns the table it maintains.  Tables and
+progress lie in ``out_dir``: a later call with the same folder resumes after
+the last batch it finished and takes only new files.  Without one, a call
+starts afresh in a new shared folder.
 """
 
 from __future__ import annotations
@@ -20,45 +20,45 @@ from cohortlens.streaming import prediction_log as merge_log
 from cohortlens.streaming import requests as feed
 
 
-def validate_request_stream(spark: SparkSession, base: str) -> DataFrame:
+def validate_request_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Type the request feed continuously; valid and quarantined requests go to their own tables."""
-    out = workspace.run_folder(spark, "streams/validated_requests")
+    out = out_dir or workspace.run_folder(spark, "streams/validated_requests")
     feed.validate_requests(spark, stream_source_path(base, "score_requests"), out)
     return feed.valid_table(spark, out)
 
 
-def score_request_stream(spark: SparkSession, base: str) -> DataFrame:
+def score_request_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Score the request feed continuously with the saved logistic models."""
     models = saved_models(spark, base, "logistic")
-    out = workspace.run_folder(spark, "streams/request_predictions")
+    out = out_dir or workspace.run_folder(spark, "streams/request_predictions")
     path = feed.score_requests(spark, stream_source_path(base, "score_requests"), out, models)
     return spark.read.parquet(path)
 
 
-def client_daily_requests(spark: SparkSession, base: str) -> DataFrame:
+def client_daily_requests(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Requests and invalid requests per client and UTC day, updated as the feed arrives."""
-    out = workspace.run_folder(spark, "streams/client_daily_requests")
+    out = out_dir or workspace.run_folder(spark, "streams/client_daily_requests")
     feed.count_daily_by_client(spark, stream_source_path(base, "score_requests"), out)
     return feed.daily_by_client(spark, out)
 
 
-def request_quality_by_hour(spark: SparkSession, base: str) -> DataFrame:
+def request_quality_by_hour(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Hourly request counts and invalid shares, updated as the feed arrives."""
-    out = workspace.run_folder(spark, "streams/request_quality_by_hour")
+    out = out_dir or workspace.run_folder(spark, "streams/request_quality_by_hour")
     feed.count_hourly(spark, stream_source_path(base, "score_requests"), out)
     return feed.hourly_quality(spark, out)
 
 
-def harmonize_incremental(spark: SparkSession, base: str) -> DataFrame:
+def harmonize_incremental(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """The cohort table kept current from streams of survey and exam documents."""
-    out = workspace.run_folder(spark, "streams/harmonized")
+    out = out_dir or workspace.run_folder(spark, "streams/harmonized")
     inc.update(spark, stream_source_path(base, "sleep_survey"), stream_source_path(base, "heart_exam"), out)
-    return inc.cohort_table(spark, out)
+    return inc.publish(spark, out)
 
 
-def merge_prediction_log(spark: SparkSession, base: str) -> DataFrame:
+def merge_prediction_log(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Served-prediction records upserted by log_id into a log table."""
-    out = workspace.run_folder(spark, "streams/prediction_log")
+    out = out_dir or workspace.run_folder(spark, "streams/prediction_log")
     merge_log.merge(spark, stream_source_path(base, "prediction_log"), out)
     return merge_log.log_table(spark, out)
 

@@ -40,8 +40,10 @@ REGISTRY_SCHEMA = T.StructType(
 )
 
 
-def written_cohort(spark: SparkSession, base: str) -> DataFrame:
-    """The cohort table written to a fresh shared folder and read back."""
+def written_cohort(spark: SparkSession, base: str, cohort: str | None = None) -> DataFrame:
+    """The cohort table at ``cohort``, as ``harmonize_cohorts`` leaves it, or else written afresh and read back."""
+    if cohort:
+        return spark.read.schema(schemas.COHORT).parquet(cohort)
     return workspace.materialize(cohort_table(spark, base), workspace.run_folder(spark, "training_cohort"))
 
 
@@ -94,7 +96,7 @@ def _record_run(spark: SparkSession, family: str, key: str, home: str, source: s
         note,
         key,
         home,
-        source,
+        source.rstrip("/"),
     )
     record = spark.createDataFrame([row], REGISTRY_SCHEMA)
     # One new folder per record: jobs registering at the same time never share
@@ -126,10 +128,9 @@ def train_and_register(
 def registered_runs(spark: SparkSession) -> DataFrame:
     """Every run this library recorded (empty when none)."""
     path = f"{workspace.job_folder(spark, REGISTRY_JOB)}/runs"
-    try:
-        return spark.read.schema(REGISTRY_SCHEMA).option("recursiveFileLookup", True).parquet(path)
-    except Exception:  # no run recorded yet
+    if not workspace.exists(spark, path):  # no run recorded yet
         return tables.empty(spark, REGISTRY_SCHEMA)
+    return spark.read.schema(REGISTRY_SCHEMA).option("recursiveFileLookup", True).parquet(path)
 
 
 def latest_run(spark: SparkSession, family: str, source: str | None = None, key: str | None = None):
@@ -139,7 +140,7 @@ def latest_run(spark: SparkSession, family: str, source: str | None = None, key:
     """
     cond = F.col("algorithm") == family
     if source is not None:
-        cond = cond & (F.col("source_path") == source)
+        cond = cond & (F.col("source_path") == source.rstrip("/"))
     if key is not None:
         cond = cond & (F.col("fingerprint") == key)
     return registered_runs(spark).filter(cond).orderBy(F.col("trained_at").desc()).first()
@@ -164,28 +165,28 @@ def saved_models(spark: SparkSession, base: str, family: str) -> dict[str, Pipel
     return load_models(path)
 
 
-def train_logistic_models(spark: SparkSession, base: str) -> DataFrame:
+def train_logistic_models(spark: SparkSession, base: str, cohort: str | None = None) -> DataFrame:
     """Fit logistic models of BMI class and pressure, save them, report training rows, classes, accuracy."""
-    cohort = written_cohort(spark, base)
-    models, _ = train_and_register(spark, "logistic", cohort, base)
-    parts = [ml.training_metrics_logistic(models[t], hz.training_rows(cohort, t), t) for t in schemas.TARGETS]
+    table = written_cohort(spark, base, cohort)
+    models, _ = train_and_register(spark, "logistic", table, base)
+    parts = [ml.training_metrics_logistic(models[t], hz.training_rows(table, t), t) for t in schemas.TARGETS]
     return parts[0].unionByName(parts[1])
 
 
-def train_gbt_models(spark: SparkSession, base: str) -> DataFrame:
+def train_gbt_models(spark: SparkSession, base: str, cohort: str | None = None) -> DataFrame:
     """Fit boosted trees of BMI class code and pressure, save them, report rows, trees, rmse, accuracy."""
-    cohort = written_cohort(spark, base)
-    models, _ = train_and_register(spark, "gbt", cohort, base)
+    table = written_cohort(spark, base, cohort)
+    models, _ = train_and_register(spark, "gbt", table, base)
     parts = [
-        ml.training_metrics_gbt(models[t], hz.training_rows(cohort, t), t, snap=(t == "bmi"))
+        ml.training_metrics_gbt(models[t], hz.training_rows(table, t), t, snap=(t == "bmi"))
         for t in schemas.TARGETS
     ]
     return parts[0].unionByName(parts[1])
 
 
-def fit_logistic_bp_indexed(spark: SparkSession, base: str) -> DataFrame:
+def fit_logistic_bp_indexed(spark: SparkSession, base: str, cohort: str | None = None) -> DataFrame:
     """Pressure logistic model over only the pressures that occur; reports rows, classes, accuracy."""
-    rows = hz.training_rows(written_cohort(spark, base), "bp")
+    rows = hz.training_rows(written_cohort(spark, base, cohort), "bp")
     model = ml.fit_indexed_logistic(rows, "bp")
     return ml.indexed_metrics(model, rows, "bp")
 
@@ -211,15 +212,15 @@ def holdout_split(rows: DataFrame, train_share: int = 80) -> tuple[DataFrame, Da
     return rows.filter(bucket < train_share), rows.filter(bucket >= train_share)
 
 
-def holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
+def holdout_evaluation(spark: SparkSession, base: str, cohort: str | None = None) -> DataFrame:
     """Both model families judged on BMI training rows held out by id rather than on training rows.
 
     The split is by a hash of the id (about 80% / 20%), so it is repeatable
     and copies of a document fall on the same side.  Pressure models train on
     the training part's rows whose pressure is known.
     """
-    cohort = written_cohort(spark, base)
-    train, test = holdout_split(hz.training_rows(cohort, "bmi"))
+    table = written_cohort(spark, base, cohort)
+    train, test = holdout_split(hz.training_rows(table, "bmi"))
     cases = [(family, t) for family in ml.FAMILIES for t in schemas.TARGETS]
     fitted = ml.fit_many([(family, t, hz.training_rows(train, t)) for family, t in cases])
     parts = []
@@ -273,20 +274,20 @@ def request_feature_drift(spark: SparkSession, base: str) -> DataFrame:
     return both.select(F.inline(F.array(*entries)))
 
 
-def refresh_models_on_new_data(spark: SparkSession, base: str) -> DataFrame:
+def refresh_models_on_new_data(spark: SparkSession, base: str, cohort: str | None = None) -> DataFrame:
     """Retrain and register both families when the cohort changed since their last registered run.
 
     Returns one row per family: the cohort fingerprint, whether it retrained,
     and where the current models live.  Scoring jobs pick the new run up
     because they load the newest registered run for the same tables.
     """
-    cohort = written_cohort(spark, base)
-    key = fingerprint(cohort)
+    table = written_cohort(spark, base, cohort)
+    key = fingerprint(table)
     rows = []
     for family in ml.FAMILIES:
         current = latest_run(spark, family, source=base)
         retrained = current is None or current["fingerprint"] != key
-        home = current["model_path"] if not retrained else train_and_register(spark, family, cohort, base)[1]
+        home = current["model_path"] if not retrained else train_and_register(spark, family, table, base)[1]
         rows.append((family, key, retrained, home))
     status = spark.createDataFrame(
         rows, "algorithm string, fingerprint string, retrained boolean, model_path string"
@@ -298,7 +299,9 @@ def refresh_models_on_new_data(spark: SparkSession, base: str) -> DataFrame:
     return status.join(latest_known, "algorithm", "left")
 
 
-def acceptance_criteria_check(spark: SparkSession, base: str, min_weighted_f1: float = 0.5) -> DataFrame:
+def acceptance_criteria_check(
+    spark: SparkSession, base: str, min_weighted_f1: float = 0.5, cohort: str | None = None
+) -> DataFrame:
     """Decide whether models meet the accuracy-and-F1 acceptance criterion.
 
     Judged twice: on cohort rows held out from training (both families), and
@@ -306,8 +309,8 @@ def acceptance_criteria_check(spark: SparkSession, base: str, min_weighted_f1: f
     A model passes when its BMI accuracy beats always predicting the most
     common class and its support-weighted F1 reaches ``min_weighted_f1``.
     """
-    cohort = written_cohort(spark, base)
-    train, test = holdout_split(hz.training_rows(cohort, "bmi"))
+    table = written_cohort(spark, base, cohort)
+    train, test = holdout_split(hz.training_rows(table, "bmi"))
     frames = []
     fitted = ml.fit_many([(family, "bmi", train) for family in ml.FAMILIES])
     for family, model in zip(ml.FAMILIES, fitted):

@@ -187,10 +187,6 @@ NO_ANGINA_ACTIVITY = 30.0
 # Default heart sex -> survey gender recode: 1 (male) -> 0, 0 (female) -> 1.
 HEART_SEX_TO_GENDER = {1: 0, 0: 1}
 
-# Heart and sleep columns the cohort table leaves out.
-HEART_DROPPED = ("cp", "caa", "oldpeak", "restecg", "thall", "thalachh", "slp", "output", "fbs")
-SLEEP_DROPPED = ("daily_steps", "heart_rate", "occupation", "person_id", "sleep_disorder")
-
 # --- predictions -----------------------------------------------------------------------
 
 BMI_CLASSES = (0.0, 1.0, 2.0)

@@ -1,11 +1,11 @@
 """Document collections exported as JSON lines (one document per line).
 
 A document store export names fields as the application saw them and wraps
-the document key as ``{"_id": {"$oid": "..."}}``.  The readers declare the
-schema (no inference pass over the data), map source field names to table
-names, and unwrap the key.  Absent fields read as NULL.  Reading a live
-database through its Spark connector takes the same schema and mapping via
-``read_collection(..., fmt=<connector>, options=...)``.
+the document key as ``{"_id": {"$oid": "..."}}`` or gives it as plain text.  The
+readers declare the schema (no inference pass over the data), map source field
+names to table names, and unwrap the key.  Absent fields read as NULL.  Another
+Spark format can be named with ``read_collection(..., fmt=..., options=...)``;
+only JSON lines are tested.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def export_schema(table: T.StructType, field_names: Mapping[str, str]) -> T.Stru
     fields = []
     for source_name, table_name in field_names.items():
         if table_name == "id":
-            fields.append(T.StructField(source_name, OBJECT_ID))
+            fields.append(T.StructField(source_name, T.StringType()))
         else:
             fields.append(T.StructField(source_name, by_table[table_name].dataType))
     return T.StructType(fields)
@@ -53,7 +53,9 @@ def read_collection(
     cols = []
     for f in table.fields:
         src = F.col(f"`{source_of[f.name]}`")
-        cols.append((src.getField("$oid") if f.name == "id" else src).alias(f.name))
+        # A wrapped key arrives as its JSON text.
+        wrapped = F.from_json(src, OBJECT_ID).getField("$oid")
+        cols.append((F.coalesce(wrapped, src) if f.name == "id" else src).alias(f.name))
     return docs.select(*cols)
 
 

@@ -13,23 +13,34 @@ from pyspark.sql import types as T
 
 from cohortlens import schemas
 
+# What the parser puts for a field without text; no file holds it, so "" stays an empty text.
+ABSENT = "\u0000"
+
 
 def _integral_text(value: F.Column) -> F.Column:
     """Write an integral double such as a class code as '1', others as Spark prints doubles."""
     return F.when(value == F.floor(value), value.cast("long").cast("string")).otherwise(value.cast("string"))
 
 
+def _single_line(text: F.Column) -> F.Column:
+    """The text itself; a line break in it fails the job."""
+    return F.when(text.rlike("[\\r\\n]"), F.raise_error(F.lit("an id holds a line break"))).otherwise(text)
+
+
 def write_cohort_csv(cohort: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the cohort table as headerless CSV, nine fields per line, NULL as an empty field.
 
     Refuses an existing folder (the library never deletes a folder it was
     handed; write to a new folder instead); a failed write raises.
+    Text comes back as it was: spaces, quotes and backslashes stay, and an empty
+    text differs from NULL.  A line break inside an id raises, because readers
+    split these files at line ends.
     Class codes are written as integers ('1' rather than '1.0'), as the
     listing page expects; every value reads back exactly.
     """
     out = cohort.select(
         *[
-            _integral_text(F.col(c)).alias(c) if c == "bmi" else F.col(c)
+            {"bmi": _integral_text(F.col("bmi")), "id": _single_line(F.col("id"))}.get(c, F.col(c)).alias(c)
             for c in schemas.COHORT_COLUMNS
         ]
     )
@@ -37,8 +48,8 @@ def write_cohort_csv(cohort: DataFrame, path: str, single_file: bool = False) ->
         out = out.coalesce(1)
     (
         out.write.mode("errorifexists")
-        .option("header", False)
-        .option("nullValue", "")
+        .options(header=False, nullValue="", emptyValue='""', escape='"')
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
 
@@ -55,6 +66,7 @@ def read_cohort_csv(spark: SparkSession, path: str, schema: T.StructType = schem
         .option("header", False)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
+        .options(nullValue=ABSENT, emptyValue="", escape='"')
         .csv(path)
     )
 

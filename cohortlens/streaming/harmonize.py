@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from cohortlens import schemas, workspace
 from cohortlens.functions import activity_proxy, band_cholesterol
 from cohortlens.operators.harmonize import clean_sleep
-from cohortlens.streaming.sinks import commit_batch, read_batches, write_batch
+from cohortlens.streaming.sinks import commit_batch, limited, read_batches, write_batch
 
 SLEEP_SUMS_SCHEMA = T.StructType(
     [
@@ -55,6 +55,8 @@ HEART_BASE_SCHEMA = T.StructType(
     ]
 )
 
+VERSION_SCHEMA = "version long, path string"
+
 
 def _start(stream: DataFrame, apply, checkpoint: str):
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(
@@ -72,29 +74,28 @@ def update(
     """Apply every survey and exam document not yet applied to the cohort table at ``out_dir``."""
 
     def read(source: str, schema: T.StructType) -> DataFrame:
-        reader = spark.readStream.schema(schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(source)
+        return limited(spark.readStream.schema(schema), files_per_batch).parquet(source)
 
     sleep_dir, heart_dir = f"{out_dir}/sleep", f"{out_dir}/heart"
 
     def apply_sleep(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        rows_attempt = write_batch(clean_sleep(batch), f"{sleep_dir}/sleep_rows", batch_id)
-        sums = batch.agg(
-            F.sum("physical_activity_level").cast("long").alias("activity_sum"),
-            F.count("physical_activity_level").alias("activity_n"),
-            F.sum("quality_of_sleep").cast("long").alias("quality_sum"),
-            F.count("quality_of_sleep").alias("quality_n"),
-            F.sum("sleep_duration").alias("duration_sum"),
-            F.count("sleep_duration").alias("duration_n"),
-            F.sum("stress_level").cast("long").alias("stress_sum"),
-            F.count("stress_level").alias("stress_n"),
-        )
-        sums_attempt = write_batch(sums, f"{sleep_dir}/sleep_sums", batch_id)
-        commit_batch(batch.sparkSession, sleep_dir, batch_id, {"sleep_rows": rows_attempt, "sleep_sums": sums_attempt})
-        batch.unpersist()
+        try:
+            rows_attempt = write_batch(clean_sleep(batch), f"{sleep_dir}/sleep_rows", batch_id)
+            sums = batch.agg(
+                F.sum("physical_activity_level").cast("long").alias("activity_sum"),
+                F.count("physical_activity_level").alias("activity_n"),
+                F.sum("quality_of_sleep").cast("long").alias("quality_sum"),
+                F.count("quality_of_sleep").alias("quality_n"),
+                F.sum("sleep_duration").alias("duration_sum"),
+                F.count("sleep_duration").alias("duration_n"),
+                F.sum("stress_level").cast("long").alias("stress_sum"),
+                F.count("stress_level").alias("stress_n"),
+            )
+            sums_attempt = write_batch(sums, f"{sleep_dir}/sleep_sums", batch_id)
+            commit_batch(batch.sparkSession, sleep_dir, batch_id, {"sleep_rows": rows_attempt, "sleep_sums": sums_attempt})
+        finally:
+            batch.unpersist()
 
     def apply_heart(batch: DataFrame, batch_id: int) -> None:
         base = batch.select(
@@ -149,12 +150,23 @@ def cohort_table(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def published_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``version`` and ``path`` of every published cohort table; the highest version is the newest."""
+    if not workspace.exists(spark, f"{out_dir}/published/_versions"):
+        return spark.createDataFrame([], VERSION_SCHEMA)
+    return spark.read.schema(VERSION_SCHEMA).parquet(f"{out_dir}/published/_versions")
+
+
 def publish(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Write the current cohort table as a new Parquet version under ``out_dir/published`` and return it.
+    """Write the current cohort table as the next Parquet version under ``out_dir/published`` and return it.
 
-    Readers that need a plain table (rather than the merge of stored rows and
-    current means that ``cohort_table`` reads) take the newest version; older
-    versions stay as they were written.
+    Any reader can take the newest one: its path stands in the table
+    ``out_dir/published/_versions``, which gets a row once the version is
+    complete.  Older versions stay as they were written.
     """
-    version = f"{out_dir}/published/version={uuid.uuid4().hex}"
-    return workspace.materialize(cohort_table(spark, out_dir), version)
+    newest = published_versions(spark, out_dir).agg(F.max("version")).first()[0] or 0
+    path = f"{out_dir}/published/version-{newest + 1:06d}-{uuid.uuid4().hex}"
+    table = workspace.materialize(cohort_table(spark, out_dir), path)
+    record = spark.createDataFrame([(newest + 1, path)], VERSION_SCHEMA)
+    record.write.mode("append").parquet(f"{out_dir}/published/_versions")
+    return table

@@ -14,15 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens import schemas
-from cohortlens.streaming.sinks import prefer_rocksdb_state
+from cohortlens.streaming.sinks import limited, prefer_rocksdb_state
 
 
 def merge(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> str:
     """Apply every batch file in ``source`` not yet applied; returns the log table folder."""
     prefer_rocksdb_state(spark)
-    reader = spark.readStream.schema(schemas.PREDICTION_LOG)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = limited(spark.readStream.schema(schemas.PREDICTION_LOG), files_per_batch)
     entries = reader.parquet(source).dropDuplicates(["log_id"])
     path = f"{out_dir}/log"
     (

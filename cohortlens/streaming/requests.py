@@ -22,7 +22,7 @@ from cohortlens import schemas
 from cohortlens.functions import share
 from cohortlens.operators import models as ml
 from cohortlens.operators.requests import PARSED_COLUMNS, parse_fields, quarantine_rows, utc_day, utc_hour
-from cohortlens.streaming.sinks import commit_batch, prefer_rocksdb_state, read_batches, write_batch
+from cohortlens.streaming.sinks import commit_batch, limited, prefer_rocksdb_state, read_batches, write_batch
 
 PARSED_SCHEMA = T.StructType(
     [
@@ -70,9 +70,7 @@ HOURLY_DELTA_SCHEMA = T.StructType(
 def request_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The request feed as a stream, one row per request id across all batches."""
     prefer_rocksdb_state(spark)
-    reader = spark.readStream.schema(schemas.SCORE_REQUESTS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = limited(spark.readStream.schema(schemas.SCORE_REQUESTS), files_per_batch)
     return reader.parquet(source).dropDuplicates(["request_id"])
 
 
@@ -93,12 +91,14 @@ def validate_requests(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        attempts = {
-            "valid": write_batch(batch.filter(F.col("is_valid")).select(*PARSED_COLUMNS), valid_path, batch_id),
-            "quarantine": write_batch(quarantine_rows(batch), quarantine_path, batch_id),
-        }
-        commit_batch(batch.sparkSession, out_dir, batch_id, attempts)
-        batch.unpersist()
+        try:
+            attempts = {
+                "valid": write_batch(batch.filter(F.col("is_valid")).select(*PARSED_COLUMNS), valid_path, batch_id),
+                "quarantine": write_batch(quarantine_rows(batch), quarantine_path, batch_id),
+            }
+            commit_batch(batch.sparkSession, out_dir, batch_id, attempts)
+        finally:
+            batch.unpersist()
 
     _run(
         parsed.writeStream.foreachBatch(apply)

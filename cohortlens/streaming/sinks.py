@@ -21,11 +21,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
+from cohortlens import workspace
 from cohortlens.sources import tables
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
+BYTES_PER_BATCH = 16 * 2**30  # of input files in one micro-batch, so a long backlog is worked off in parts
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
@@ -50,6 +53,13 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
+def limited(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
+    """Bound each micro-batch by files if asked, else by bytes; what is left waits for the next batch."""
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
 def ledger_path(out_dir: str) -> str:
     return f"{out_dir}/_committed"
 
@@ -72,11 +82,10 @@ def read_batches(spark: SparkSession, out_dir: str, table_name: str, schema: T.S
     stored = T.StructType(
         [*schema.fields, T.StructField(BATCH_COLUMN, T.LongType()), T.StructField(ATTEMPT_COLUMN, T.StringType())]
     )
-    try:
-        rows = spark.read.schema(stored).parquet(f"{out_dir}/{table_name}")
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(out_dir))
-    except Exception:  # nothing committed yet: the folders do not exist
+    if not workspace.exists(spark, ledger_path(out_dir)):  # nothing committed yet
         return tables.empty(spark, schema)
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(out_dir))
+    rows = spark.read.schema(stored).parquet(f"{out_dir}/{table_name}")
     chosen = (
         ledger.filter(F.col("table_name") == table_name)
         .groupBy(BATCH_COLUMN)

@@ -8,7 +8,6 @@ each other and nothing a job did not create is ever removed.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +16,19 @@ PACKAGE_FOLDER = "cohortlens"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster an unset folder is an error.  A local-mode session runs on
-    one machine, where a fresh local folder is shared by every task; it gets
-    one as its checkpoint folder when none is set.
-    """
+    """The shared folder named by ``spark.checkpoint.dir``; without one, jobs that write raise."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-local-"))
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return root.rstrip("/")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``; a store that cannot tell raises."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A folder for one job that later runs of the same job share (models, registries)."""
     return f"{shared_root(spark)}/{PACKAGE_FOLDER}/{job}"
