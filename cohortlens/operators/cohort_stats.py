@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens import schemas
-from cohortlens.functions import pair_count, pearson, share
+from cohortlens.functions import pair_count, pearson, row_hash, share
 
 
 def _rows(entries: Sequence[Column]) -> Column:
@@ -151,3 +151,17 @@ def training_exclusions(
             )
         )
     return cohort.agg(_rows(entries).alias("r")).select(F.inline("r"))
+
+
+def fingerprint(cohort: DataFrame) -> DataFrame:
+    """One row that stands for the bag of cohort rows: ``n_rows`` and ``fingerprint``.
+
+    Row hashes are summed, so neither order nor storage matters.  Doubles are
+    rounded to seven decimals first: the means that fill heart rows may differ
+    beyond that when rows are added up in another order.
+    """
+    doubles = {f.name: F.round(f.name, 7) + F.lit(0.0) for f in schemas.COHORT.fields if f.dataType.typeName() == "double"}
+    rows = cohort.select(*schemas.COHORT_COLUMNS).withColumns(doubles)
+    total = F.coalesce(F.sum(row_hash(schemas.COHORT_COLUMNS).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)"))
+    text = F.concat(F.lit("n"), F.count(F.lit(1)), F.lit("_h"), F.translate(total.cast("string"), "-", "m"))
+    return rows.agg(F.count(F.lit(1)).alias("n_rows"), text.alias("fingerprint"))

@@ -235,3 +235,44 @@ def run_comparison(runs: DataFrame, log: DataFrame) -> DataFrame:
         "bp_mae",
         F.coalesce(F.col("early_entries"), F.lit(0)).alias("early_entries"),
     )
+
+
+def error_by_group(log: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per run, ten-year age group and gender of the scored request: counts, accuracy and its gap to the run's.
+
+    An entry whose request is unknown, or whose field did not parse, falls in
+    the group NULL.
+    """
+    traits = parsed.select("request_id", (F.floor(F.col("age") / 10) * 10).alias("age_from"), "gender")
+    entries = with_outcome(distinct_entries(log)).join(traits, "request_id", "left")
+    error = F.abs(F.col("bp_prediction") - F.col("bp_label"))
+    groups = entries.groupBy("run_id", "age_from", "gender").agg(*_counts(), F.avg(error).alias("bp_mae"))
+    # A run's totals are sums over its few groups.
+    of_run = Window.partitionBy("run_id")
+    accuracy_of_run = share(F.sum("correct").over(of_run), F.sum("evaluated").over(of_run))
+    accuracy = share(F.col("correct"), F.col("evaluated"))
+    return groups.select(
+        "run_id",
+        "age_from",
+        "gender",
+        "entries",
+        "evaluated",
+        "correct",
+        accuracy.alias("accuracy"),
+        (accuracy - accuracy_of_run).alias("accuracy_gap"),
+        "bp_mae",
+    )
+
+
+def latest_labels(log: DataFrame) -> DataFrame:
+    """Per request with a usable follow-up label: ``bmi`` and ``bp``, each from the latest entry that has it."""
+    newest = F.struct("scored_at", "log_id")
+    usable = [F.coalesce(F.col(label) >= 0, F.lit(False)) for label in ("bmi_label", "bp_label")]
+    return (
+        log.filter(usable[0] | usable[1])
+        .groupBy("request_id")
+        .agg(
+            F.max_by("bmi_label", F.when(usable[0], newest)).alias("bmi"),
+            F.max_by("bp_label", F.when(usable[1], newest)).alias("bp"),
+        )
+    )

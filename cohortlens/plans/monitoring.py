@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import prediction_log as pl
+from cohortlens.operators.requests import parse_requests
+from cohortlens.plans.requests import PARSED_REQUESTS_SQL
 from cohortlens.sources import tables
 
 
@@ -72,6 +74,12 @@ def run_comparison(spark: SparkSession, base: str) -> DataFrame:
     return pl.run_comparison(tables.model_runs(spark, base), tables.prediction_log(spark, base))
 
 
+def group_error_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How each model run serves age groups and genders, against its overall accuracy."""
+    parsed = parse_requests(tables.score_requests(spark, base))
+    return pl.error_by_group(tables.prediction_log(spark, base), parsed)
+
+
 # DuckDB restatements over views named as the tables.
 
 _SNAP = """CASE WHEN abs(bmi_prediction - 0.0) < 0.1 THEN 0.0
@@ -200,3 +208,18 @@ SELECT m.run_id, m.algorithm, m.trained_at, m.params.max_iter AS max_iter, m.par
        coalesce(p.entries, 0) AS entries, p.bmi_accuracy, p.bp_mae, coalesce(p.early_entries, 0) AS early_entries
 FROM model_runs AS m LEFT JOIN per_run AS p ON m.run_id = p.run_id
 """
+
+GROUP_ERROR_SQL = f"""
+WITH e AS (
+    SELECT e.*, CAST(floor(age / 10) * 10 AS BIGINT) AS age_from, gender
+    FROM ({ENTRIES_SQL}) AS e LEFT JOIN ({PARSED_REQUESTS_SQL}) AS p USING (request_id)
+),
+g AS (
+    SELECT run_id, age_from, gender, count(*) AS entries, count(*) FILTER (WHERE evaluated) AS evaluated,
+           count(*) FILTER (WHERE correct) AS correct, avg(abs(bp_prediction - bp_label)) AS bp_mae
+    FROM e GROUP BY ALL
+)
+SELECT g.run_id, age_from, gender, g.entries, g.evaluated, g.correct, g.correct / nullif(g.evaluated, 0) AS accuracy,
+       g.correct / nullif(g.evaluated, 0) - r.accuracy AS accuracy_gap, bp_mae
+FROM g JOIN ({ACCURACY_BY_RUN_SQL}) AS r ON g.run_id IS NOT DISTINCT FROM r.run_id
+"""

@@ -26,6 +26,7 @@ from cohortlens.operators import models as ml
 from cohortlens.operators import prediction_log as pl
 from cohortlens.operators.requests import parse_requests
 from cohortlens.plans.cohort import cohort_table
+from cohortlens.plans.requests import PARSED_REQUESTS_SQL
 from cohortlens.sources import tables
 
 REGISTRY_JOB = "models"
@@ -48,14 +49,20 @@ def written_cohort(spark: SparkSession, base: str, cohort: str | None = None) ->
 
 
 def fingerprint(cohort: DataFrame) -> str:
-    """Order-independent fingerprint of the cohort rows: count and sum of row hashes.
+    """The text that stands for the cohort's rows; one aggregation pass."""
+    return cohort_stats.fingerprint(cohort).first()["fingerprint"]
 
-    One aggregation pass; only two numbers reach the driver.
-    """
-    row_hash = F.xxhash64(*[F.col(c) for c in schemas.COHORT_COLUMNS]).cast("decimal(38,0)")
-    r = cohort.agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h")).first()
-    total = str(r["h"] if r["h"] is not None else 0).replace("-", "m")
-    return f"n{r['n']}_h{total}"
+
+def cohort_fingerprint(spark: SparkSession, base: str) -> DataFrame:
+    """Row count and fingerprint of the cohort table, to match saved models to the rows they were trained on."""
+    return cohort_stats.fingerprint(cohort_table(spark, base))
+
+
+def followup_training_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Scored requests with what follow-up found, as labelled rows for the next models."""
+    valid = parse_requests(tables.score_requests(spark, base)).filter("is_valid")
+    labelled = valid.join(pl.latest_labels(tables.prediction_log(spark, base)), "request_id")
+    return labelled.select("request_id", "age", "bmi", "bp", "gender", "exercise", "quality", "duration", "stress")
 
 
 def _new_model_folder(spark: SparkSession, family: str, key: str) -> str:
@@ -366,3 +373,19 @@ def acceptance_criteria_check(
         weighted.alias("weighted_f1"),
         ((accuracy > baseline) & (weighted >= F.lit(min_weighted_f1))).alias("meets_criterion"),
     )
+
+
+FOLLOWUP_ROWS_SQL = f"""
+WITH log AS (SELECT DISTINCT * FROM prediction_log),
+bmi AS (
+    SELECT request_id, bmi_label AS bmi FROM log WHERE bmi_label >= 0
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY scored_at DESC NULLS LAST, log_id DESC) = 1
+),
+bp AS (
+    SELECT request_id, bp_label AS bp FROM log WHERE bp_label >= 0
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY scored_at DESC NULLS LAST, log_id DESC) = 1
+)
+SELECT request_id, age, bmi, bp, gender, exercise, quality, duration, stress
+FROM ({PARSED_REQUESTS_SQL}) AS p LEFT JOIN bmi USING (request_id) LEFT JOIN bp USING (request_id)
+WHERE is_valid AND (bmi IS NOT NULL OR bp IS NOT NULL)
+"""

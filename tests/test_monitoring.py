@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions import snap_prediction
+from cohortlens.operators.cohort_stats import fingerprint
 from cohortlens.plans import monitoring as m
+from cohortlens.plans import training
+from cohortlens.plans.cohort import cohort_table
 from tests.oracle import assert_same_rows, duck_rows
 
 CASES = [
@@ -25,6 +28,8 @@ CASES = [
     (m.latest_prediction_per_request, m.LATEST_PREDICTION_SQL),
     (m.orphan_predictions, m.ORPHAN_PREDICTIONS_SQL),
     (m.run_comparison, m.RUN_COMPARISON_SQL),
+    (m.group_error_audit, m.GROUP_ERROR_SQL),
+    (training.followup_training_rows, training.FOLLOWUP_ROWS_SQL),
 ]
 
 
@@ -44,3 +49,13 @@ def test_counts_laws(spark, medium):
     counts = m.prediction_row_counts(spark, medium).first()
     assert counts.correct <= counts.evaluated <= counts.entries
     assert counts.correct == m.filter_correct(spark, medium).count()
+
+
+def test_fingerprint_follows_rows_not_order(spark, small):
+    rows = cohort_table(spark, small).cache()
+    print_of = lambda df: fingerprint(df).first().fingerprint
+    one = rows.limit(1)
+    same = print_of(rows)
+    assert same == print_of(rows.repartition(7)) == print_of(rows.withColumn("duration", F.col("duration") + 1e-12))
+    others = [rows.union(one), rows.exceptAll(one), rows.withColumns({"age": F.col("gender"), "gender": F.col("age")}), rows.limit(0)]
+    assert len({same, *map(print_of, others)}) == 5
