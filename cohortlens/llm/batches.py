@@ -7,6 +7,7 @@ more than a slice of a batch as Python strings.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,6 +19,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SLICE_ROWS = 256
 
 
+@lru_cache(maxsize=1)
+def remembered(make: Callable, *arguments):
+    """``make(*arguments)``, kept across the tasks of a worker until another operation needs the room."""
+    return make(*arguments)
+
+
 def with_text_results(
     df: DataFrame,
     text: str,
@@ -37,21 +44,23 @@ def with_text_results(
     added = T._parse_datatype_string(results)
     schema = T.StructType([df.schema[c] for c in keep] + added.fields)
     arrow = to_arrow_schema(schema)
+    # Positions, not names, carry the columns; a text that is kept is sent once.
+    place = keep.index(text) if text in keep else len(keep)
+    sent = df.select(*keep) if text in keep else df.select(*keep, F.col(text).alias("__text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
-                texts = part.column(len(keep))
+                texts = part.column(place)
                 values = compute(texts if as_arrow else texts.to_pylist())
                 columns = [part.column(i).cast(arrow.field(i).type) for i in range(len(keep))]
                 for value, field in zip(values, list(arrow)[len(keep) :], strict=True):
                     columns.append(value if isinstance(value, pa.Array) else pa.array(value, field.type))
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
-    # Positions, not names, carry the columns: ``text`` may also be kept.
-    return df.select(*keep, F.col(text).alias("__text")).mapInArrow(run, schema)
+    return sent.mapInArrow(run, schema)
 
 
 def model_bytes(path: str) -> bytes:

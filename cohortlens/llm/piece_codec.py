@@ -12,7 +12,6 @@ the job fails if any of its answers differs.
 
 from __future__ import annotations
 
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlens.llm import pieces
-from cohortlens.llm.batches import model_bytes, with_text_results
+from cohortlens.llm.batches import model_bytes, remembered, with_text_results
 
 CACHED = 800_000  # pre-tokens a worker remembers before it starts anew
 SHORT = 32  # characters; longer pre-tokens are merged again each time
@@ -107,11 +106,6 @@ class Encoder:
         return found
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: bytes) -> Encoder:
-    return Encoder(model)
-
-
 def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The id column and ``ids``, the piece ids of each whole text with an end id.
 
@@ -121,7 +115,7 @@ def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text: st
     shared = docs.sparkSession.sparkContext.broadcast(model_bytes(model_path))
 
     def start():
-        worker = _encoder(shared.value)
+        worker = remembered(Encoder, shared.value)
 
         def compute(texts: list) -> list:
             encoded = worker.encode([pieces.pre_tokens(t) if t else [] for t in texts])

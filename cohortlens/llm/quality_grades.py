@@ -11,19 +11,18 @@ from __future__ import annotations
 
 import re
 import zlib
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import with_text_results
+from cohortlens.llm.batches import remembered, with_text_results
 
 RATED = 8000  # documents the model is fitted on at most, chosen by a hash of their ids
 RAREST = 5  # rated documents a word must be in to get a weight
 STEPS, RATE, LASSO = 300, 0.05, 1e-4
-CACHED = 800_000  # words a worker remembers before it starts anew
+CACHED = 400_000  # words a worker remembers before it starts anew
 
 WORD = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+")
 
@@ -119,9 +118,9 @@ def fit(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", text: st
 class Scores(dict):
     """Word -> weight, remembered across the tasks of a worker."""
 
-    def __init__(self, weights: dict[int, float]) -> None:
+    def __init__(self, weights: tuple[tuple[int, float], ...]) -> None:
         super().__init__()
-        self.weights = weights
+        self.weights = dict(weights)
 
     def __missing__(self, word: str) -> float:
         if len(self) > CACHED:
@@ -130,11 +129,6 @@ class Scores(dict):
         return weight
 
 
-@lru_cache(maxsize=1)
-def _scores(items: tuple) -> Scores:
-    return Scores(dict(items))
-
-
 def grade(docs: DataFrame, model: Model, wanted: int, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
     """The ``keep`` columns, ``expected_grade`` and ``tail_probability``, the chance of grade ``wanted`` or better.
 
@@ -147,7 +141,7 @@ def grade(docs: DataFrame, model: Model, wanted: int, keep: tuple[str, ...] = ("
     edges = np.array(model.thresholds)
 
     def start():
-        weight = _scores(shared.value).__getitem__
+        weight = remembered(Scores, shared.value).__getitem__
 
         def compute(texts: list) -> list:
             score = np.array([sum(map(weight, words(text))) for text in texts])
