@@ -1,15 +1,14 @@
 """Pack tokenized documents into training sequences of a fixed capacity.
 
-Pieces are placed by the sum-of-squares rule: a piece goes where, afterwards,
-the squared counts of open sequences per remaining gap add up to the least.
-That keeps gaps of all sizes available and ends with few unfilled ones.  Two
-orders are tried and the one that needs fewer sequences is kept: larger pieces
-in random order, for which the rule is made, then small ones, longest first, to
-fill what is left; and all pieces, longest first, which suits small groups.
+Pieces are placed by the sum-of-squares rule, longest first: a piece goes into
+the open sequence where, afterwards, the squared counts of open sequences per
+remaining gap add up to the least.  That keeps gaps of all sizes available for
+the shorter pieces to come.  A new sequence is opened only if no open one has
+room.
 
 Only lengths matter for that, so rows of a few bytes are dealt evenly over
-groups that are packed side by side.  A group ends with a handful of partly
-filled sequences among tens of thousands.
+groups that are packed side by side.  A group ends with one or two partly filled
+sequences among thousands.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ import math
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortlens.llm.batches import model_bytes, with_text_results
+from cohortlens.llm.batches import model_bytes, remembered, with_text_results
 
 CAPACITY = 2048
 END_ID = 0  # closes each document
-GROUP_DOCUMENTS = 50_000  # packed together in one task
-SMALL = 0.1  # share of the capacity up to which a piece is kept for the end
-CACHED = 800_000  # words a worker remembers before it starts anew
+GROUP_DOCUMENTS = 10_000  # packed together in one task
+CACHED = 600_000  # words a worker remembers before it starts anew
 
 # How this kind of vocabulary cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -81,18 +78,13 @@ class Words(dict):
         return self.plain(first) + b"".join(map(self.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
-def _words(model: bytes) -> Words:
-    return Words(model)
-
-
 def cut(docs: DataFrame, tokenizer_path: str, id_column: str, text: str, capacity: int, ids: bool) -> DataFrame:
     """Pieces of at most ``capacity`` tokens; all but a long document's first are full."""
     shared = docs.sparkSession.sparkContext.broadcast(model_bytes(tokenizer_path))
     end = np.array([END_ID], "<u4").tobytes()
 
     def start():
-        words = _words(shared.value)
+        words = remembered(Words, shared.value)
 
         def pieces(text: str | None) -> list[dict]:
             tokens = (words.encode(text) if text else b"") + end
@@ -113,20 +105,10 @@ def cut(docs: DataFrame, tokenizer_path: str, id_column: str, text: str, capacit
 
 
 def place(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset for each length, in the better of two orders."""
-    placed = [_place(lengths, capacity, small) for small in (SMALL * capacity, capacity)]
-    return min(placed, key=lambda found: found[0].max(initial=0))
-
-
-def _place(lengths: np.ndarray, capacity: int, small_up_to: float) -> tuple[np.ndarray, np.ndarray]:
-    """The sum-of-squares rule; lengths up to ``small_up_to`` come last, longest first."""
+    """Sequence number and offset for each length, by the sum-of-squares rule."""
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    full = lengths == capacity
-    opened = int(full.sum())
-    sequence[full] = np.arange(opened)
-    large = np.flatnonzero(~full & (lengths > small_up_to))
-    small = np.flatnonzero(~full & (lengths <= small_up_to))
-    order = np.concatenate([np.random.default_rng(0).permutation(large), small[np.argsort(-lengths[small], kind="stable")]])
+    opened = 0
+    order = np.argsort(-lengths, kind="stable")
 
     count = np.zeros(capacity + 1, np.int64)  # open sequences per gap
     members: list[list[int]] = [[] for _ in range(capacity + 1)]
@@ -136,9 +118,7 @@ def _place(lengths: np.ndarray, capacity: int, small_up_to: float) -> tuple[np.n
         if len(fits):
             # Growth of the sum of squares: one gap less of the old size, one more of the new.
             growth = np.where(fits > 0, 2 * count[fits] + 1, 0) - (2 * count[fits + size] - 1)
-            best = int(growth.argmin())
-            if growth[best] <= 2 * count[capacity - size] + 1:
-                gap = int(fits[best]) + size
+            gap = int(fits[growth.argmin()]) + size
         if gap == capacity:
             at, opened = opened, opened + 1
         else:
