@@ -8,9 +8,10 @@ similarity closely, so almost only true links reach the exact comparison of the
 full sets.
 
 No bucket is paired up.  First every member is compared with the bucket's
-smallest; that joins most of a large group of copies.  Then only members outside
-the bucket's largest component meet the others, which covers all pairs that
-could still join anything.
+smallest, which joins most copies.  Only members outside their bucket's largest
+component can still have links to find.  Those whose sketch is close to another
+component's are compared with it in blocks of bounded size, which return no more
+links than are needed to connect them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from cohortlens.llm.components import components
 SHINGLE_WORDS = 5
 BANDS, ROWS = 30, 6  # of 2 million pairs at a similarity of 0.85, about one shares no band
 SKETCH_BITS = 512
+BLOCK_MEMBERS = 2048  # of a bucket that meet another such block in one task
 BROADCAST_IDS = 1_000_000  # ids that may be sent to all workers: 16 MB
 
 _SAMPLES = BANDS * ROWS
@@ -103,7 +105,7 @@ def _signatures(docs: DataFrame, id_column: str, text: str) -> DataFrame:
         return lambda texts: list(zip(*map(signature, texts), strict=True))
 
     results = "n_shingles long, set_key binary, bands array<long>, sketch array<long>"
-    return with_text_results(docs.withColumnRenamed(id_column, "id"), text, results, start, ["id"])
+    return with_text_results(docs.select(F.col(id_column).cast("long").alias("id"), text), text, results, start, ["id"])
 
 
 def _shingle_sets(docs: DataFrame, id_column: str, text: str, wanted: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def _shingle_sets(docs: DataFrame, id_column: str, text: str, wanted: DataFrame)
     def start():
         return lambda texts: [[shingles(t).view(np.int64) for t in texts]]
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
     return with_text_results(rows, "text", "shingles array<long>", start, ["id"]).dropDuplicates(["id"])
 
 
@@ -133,6 +135,49 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
+def _links_across(outside: DataFrame, members: DataFrame, sets: DataFrame, similarity: float, percent: int) -> DataFrame:
+    """Links (a, b) that connect members ``outside`` a bucket's largest component to others of the bucket."""
+
+    def close(rows: DataFrame, to: DataFrame) -> DataFrame:
+        """The rows that have a partner of another component with a close sketch, without pairing them."""
+        partner = to.select(F.col("bucket").alias("shared"), F.col("member").alias("other"), F.col("component").alias("elsewhere"))
+        apart = (F.col("bucket") == F.col("shared")) & (F.col("component") != F.col("elsewhere"))
+        return rows.join(partner, apart & _alike(F.col("member"), F.col("other"), similarity), "left_semi")
+
+    suspects = close(outside, members).checkpoint()
+    rows = suspects.withColumn("asks", F.lit(True)).union(close(members, suspects).withColumn("asks", F.lit(False)))
+    rows = rows.groupBy("bucket", F.col("member.id").alias("id"), "component").agg(F.max("asks").alias("asks")).checkpoint()
+    # Every two blocks of a bucket meet once.
+    blocks = rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = rows.join(blocks, "bucket").withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"low": F.least("own", "with"), "high": F.greatest("own", "with")}).join(sets, "id")
+
+    def connect(table: pa.Table) -> pa.Table:
+        ids, part = table["id"].to_numpy(), table["component"].to_numpy()
+        lists = table["shingles"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        ends = np.cumsum(sizes)
+        codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+        held = np.zeros(len(codes), np.int64)
+        found = []
+        for i in np.flatnonzero(table["asks"].to_numpy(zero_copy_only=False)):
+            own = codes[ends[i] - sizes[i] : ends[i]]
+            held[own] = 1
+            common = np.add.reduceat(held[codes], ends - sizes)
+            held[own] = 0
+            linked = np.flatnonzero(100 * common >= percent * (sizes[i] + sizes - common))
+            for j in linked[np.unique(part[linked], return_index=True)[1]]:
+                if part[i] != part[j]:
+                    found.append((ids[i], ids[j]))
+                    part = np.where(part == part[j], part[i], part)
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    chosen = dealt.select("bucket", "low", "high", "id", "component", "asks", "shingles")
+    return chosen.groupBy("bucket", "low", "high").applyInArrow(connect, "a long, b long")
+
+
 def group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
     """Each document's near-duplicate group: the id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -175,17 +220,8 @@ def group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percen
         .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
         .where("parts > 1")
     )
-    outside = labelled.join(largest, "bucket").where("component != largest")
-    others = labelled.select("bucket", F.col("member").alias("other"), F.col("component").alias("other_component"))
-    rest = (
-        outside.join(others, "bucket")
-        .where(F.col("component") != F.col("other_component"))
-        .where(_alike(F.col("member"), F.col("other"), similarity))
-        .select(F.least("member.id", "other.id").alias("a"), F.greatest("member.id", "other.id").alias("b"))
-        .distinct()
-        .join(near, ["a", "b"], "left_anti")
-    )
-    late = _confirmed(rest, sets, percent).checkpoint()
+    outside = labelled.join(largest, "bucket").where("component != largest").drop("largest", "parts")
+    late = _links_across(outside, labelled, sets, similarity, percent).checkpoint()
     labels = components(links.union(late))
 
     named = classes.select("set_key", F.col("id").alias("node")).join(labels, "node", "left")
