@@ -22,6 +22,7 @@ MOST_REPEATED = 30  # percent of words inside repeated windows
 MOST_SYMBOLS = 10  # symbols per 100 characters of words
 MOST_DUPLICATE_LINES = 30  # per 100 words
 MOST_FAILURES = 0.8  # shrunk share of failing documents at which a host is rejected
+BROADCAST_BYTES = 32 * 2**20  # of rejected hosts' names
 HOST_RULES = ("few_words", "repeated_words", "symbols", "duplicate_lines")
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -189,11 +190,14 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text: str = "text", host:
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, all columns unchanged.
 
-    Texts stay where they are: hosts are judged in a first pass, which returns
-    a row per host, and the second pass filters.
+    Hosts are judged in a first pass, which returns a row per host, and the
+    second pass filters.
     """
     flags = _measured(docs, [], host, text)
     flags = flags.select("host", *(broken.alias(rule) for rule, broken in failures(F.col("m")).items()))
-    rejected = host_verdicts(flags).where("host_rejected").select(F.col("host").alias("__bad_host"))
+    rejected = host_verdicts(flags).where("host_rejected").select(F.col("host").alias("__bad_host")).checkpoint()
+    # Few rejected hosts go to the texts; for many, the texts are shuffled to them.
+    if (rejected.agg(F.sum(F.octet_length("__bad_host") + 16)).first()[0] or 0) <= BROADCAST_BYTES:
+        rejected = F.broadcast(rejected)
     good = docs.where(let(measures(F.col(text)), lambda m: ~own_failure(m)))
     return good.join(rejected, F.col(host) == F.col("__bad_host"), "left_anti")

@@ -142,3 +142,9 @@ def test_nearest_vectors_reach_recall_and_break_ties(spark):
     assert hits >= 0.9 * 5 * 60
     assert got[1000] == [7, 1001, 1002, 1003, 1004] and set(got) == set(range(0, 3000, 50))
     assert vector_graph.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_few_rejected_hosts_are_sent_to_the_texts(spark, odd, capsys):
+    host_rules.keep_good(odd).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
