@@ -5,7 +5,8 @@ the parent gets all, each further ancestor half as much.  An element's points
 are discounted by its link density.  The best element is the article; siblings
 that score well, or that are paragraphs of plain text, are kept with it.  Parts
 that are never article text (navigation, footers, adverts, forms, scripts,
-comments) are left out wherever they stand.
+comments) are left out wherever they stand.  A form, or an element named like
+such a part, that is wrapped around the article itself is no such part.
 """
 
 from __future__ import annotations
@@ -21,17 +22,20 @@ from cohortlens.llm.batches import with_text_results
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never part of the article.
 SKIPPED = frozenset(
-    "script style noscript template head title nav footer aside form button select textarea dialog menu iframe "
+    "script style noscript template head title nav footer aside button select textarea dialog menu iframe "
     "object svg canvas audio video".split()
 )
-# Words in a class, id or role that mark parts around an article.
+# Words in a class, id or role that mark parts around an article; the group holds
+# those for parts that have paragraphs or articles of their own.
 ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
-    r"header|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|pagination|pager|popup|promo|promoted|"
-    r"recommended|related|replies|search|share|sharing|sidebar|social|sponsored|sponsor|subscribe|toolbar|widget)"
+    r"(?:^|[\s_-])(?:(ads?|adverts?|advertisements?|comments?|consent|cookies?|disqus|newsletter|notices?|popup|promo|"
+    r"promoted|recommended|related|replies|sponsored|sponsor|subscribe)|banners?|breadcrumbs?|footer|header|masthead|"
+    r"menus?|modal|nav|navbar|navigation|pagination|pager|search|share|sharing|sidebar|social|toolbar|widget)"
     r"(?:$|[\s_-])",
     re.I,
 )
+# Names that tell what stands beside an element, and those page builders give to every block.
+NEUTRAL = re.compile(r"(?<!\S)(?:(?:has|with|no|without)[_-]\S+|elementor-widget(?:-container|-wrap)?(?![a-z]))", re.I)
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -49,10 +53,11 @@ UNFINISHED = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skipped", "within", "parts", "score", "length", "linked", "commas")
+    __slots__ = ("tag", "parent", "skipped", "aside", "within", "parts", "score", "length", "linked", "commas")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool) -> None:
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.aside: Aside | None = None  # the innermost marked part around the element, or its own
         # Tags of the element and of those around it, one set for as long as no new tag opens.
         around = parent.within if parent else frozenset()
         self.within = around if tag in around else around | {tag}
@@ -60,12 +65,36 @@ class Element:
         self.score, self.length, self.linked, self.commas = 0.0, 0, 0, 0
 
 
+class Aside:
+    """What a form or marked element holds; ``own`` leaves out marked parts inside it."""
+
+    __slots__ = ("node", "above", "foreign", "own", "length", "told", "articles", "main", "titled")
+
+    def __init__(self, node: Element, above: Aside | None, foreign: bool) -> None:
+        self.node, self.above, self.foreign = node, above, foreign
+        # Characters outside links; ``told`` are its own inside an article or main element.
+        self.own = self.length = self.told = 0
+        self.articles, self.main, self.titled = 0, False, False
+
+    def wraps(self, free: int, told: int) -> bool:
+        """Whether the article is in here, given the characters outside all marked parts."""
+        if self.main or self.titled and self.length > free:
+            return True
+        if self.foreign:
+            return self.articles > 0 == free
+        enclosed = not self.node.parent.within.isdisjoint(("article", "main"))
+        return self.length > free and (enclosed or not told) or self.articles > 0 == told
+
+
 class Tree(HTMLParser):
     """Builds elements from markup, closing what authors left open."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("", None, False)
+        self.root.aside = Aside(self.root, None, False)
+        self.asides: list[Aside] = []  # outer ones first
+        self.title: Element | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         node = self.open
@@ -82,9 +111,16 @@ class Tree(HTMLParser):
             or hidden
             or tag in SKIPPED
             or (tag == "header" and not node.within & {"article", "main"})
-            or (tag not in ("html", "body", "article", "main") and bool(marks) and bool(ASIDE.search(marks)))
         )
         made = Element(tag, node, skipped)
+        made.aside = node.aside
+        if not skipped and tag not in ("html", "body", "article", "main"):
+            words = ASIDE.findall(NEUTRAL.sub(" ", marks)) if marks else []
+            if words or tag == "form":
+                made.aside = Aside(made, node.aside, any(words))
+                self.asides.append(made.aside)
+            if tag == "h1" and not self.title:
+                self.title = made
         node.parts.append(made)
         self.open = node if tag in VOID else made
 
@@ -110,6 +146,44 @@ def _elements(root: Element) -> list[Element]:
     return found
 
 
+def _skip_asides(tree: Tree) -> None:
+    """Skips forms and marked elements, except those wrapped around the article."""
+    if not tree.asides:
+        return
+    elements = _elements(tree.root)
+    for node in elements:
+        aside = node.aside
+        aside.articles += node.tag == "article"
+        aside.main |= node.tag == "main"
+        if "a" not in node.within:
+            length = sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+            aside.own += length
+            aside.told += 0 if node.within.isdisjoint(("article", "main")) else length
+    if tree.title:
+        tree.title.aside.titled = True
+    for aside in reversed(tree.asides):
+        above = aside.above
+        aside.length += aside.own
+        above.length += aside.length
+        above.articles += aside.articles
+        above.main |= aside.main
+        above.titled |= aside.titled
+    # From the outside in: what a wrapper holds is free for the parts inside it.
+    free, told = tree.root.aside.own, tree.root.aside.told
+    within: dict[Aside, list[Aside]] = {}
+    for aside in tree.asides:
+        within.setdefault(aside.above, []).append(aside)
+    level = within.get(tree.root.aside, [])
+    while level:
+        wrappers = [aside for aside in level if aside.wraps(free, told)]
+        for aside in level:
+            aside.node.skipped = True
+        for aside in wrappers:
+            aside.node.skipped = False
+            free, told = free + aside.own, told + aside.told
+        level = [inner for aside in wrappers for inner in within.get(aside, [])]
+
+
 def _score(elements: list[Element]) -> None:
     """Lengths, link densities and the points that paragraphs pass on."""
     for node in reversed(elements):
@@ -178,6 +252,7 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html)
     tree.close()
+    _skip_asides(tree)
     elements = _elements(tree.root)
     _score(elements)
     best = max(elements, key=lambda node: node.score)

@@ -97,6 +97,30 @@ def test_main_text(spark):
     }
 
 
+def test_wrappers_named_like_asides_keep_the_article():
+    wrappers = [
+        '<div class="has-sidebar">%s</div>',
+        '<div class="elementor-widget-container">%s</div>',
+        "<form id=aspnetForm action=/page.aspx>%s</form>",
+        '<div class="page search-results">%s</div>',
+        '<div class="page comments-open">%s</div>',
+    ]
+    inner = '<div class="sidebar"><p>Beside it, a made-up text, with commas.</p></div><div class="share">Share this</div>'
+    for wrapper in wrappers:
+        for story in (f"<article>{ARTICLE}</article>", f"<main>{ARTICLE}</main>", f"<div class=story>{ARTICLE}</div>"):
+            assert page_text.main_text(PAGE % (wrapper % (story + inner))) == TEXT, (wrapper, story)
+            whole = "<html><body>" + wrapper % (PAGE.split("<body>")[1].split("</body>")[0] % story) + "</body></html>"
+            assert page_text.main_text(whole) == TEXT, (wrapper, story)
+
+
+def test_long_comments_do_not_pass_for_the_article():
+    """Made-up comments, each an article of its own."""
+    comment = "<li class=comment><article><p>Well, this comment, like the others, is long, and says nothing.</p></article></li>"
+    comments = f"<ol class=comment-list>{comment * 50}</ol>"
+    for story in (f"<main><article>{ARTICLE}</article>{comments}</main>", f"<div class=story>{ARTICLE}</div>{comments}"):
+        assert page_text.main_text(PAGE % story) == TEXT
+
+
 def test_grades_on_held_out_texts(spark):
     """Made-up grades: each of two bad words takes a point."""
     pick, rows, grades = random.Random(3), [], []
