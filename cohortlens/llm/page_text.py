@@ -2,8 +2,9 @@
 
 Paragraphs pass points for their length and commas to the elements around them:
 the parent gets all, each further ancestor half as much.  An element's points
-are discounted by its link density.  The best element is the article; siblings
-that score well, or that are paragraphs of plain text, are kept with it.  Parts
+are discounted by its link density.  The best element belongs to the article; if
+the page doesn't mark how far that reaches, all text around it is kept with it
+except lists of links.  Parts
 that are never article text (navigation, footers, adverts, forms, scripts,
 comments) are left out wherever they stand.  A form, or an element named like
 such a part, that is wrapped around the article itself is no such part.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +50,7 @@ ENDS = {tag: ("p",) for tag in BLOCKS} | {
 }
 # Elements that such an implied end does not reach beyond.
 FENCES = frozenset("table ul ol dl div article section main aside nav footer header body blockquote".split())
+MOST_LINKED = 0.25  # share of link text in a block beside the article
 SHORTEST = 25  # characters of a paragraph that passes points
 UNFINISHED = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
 
@@ -175,12 +178,13 @@ def _skip_asides(tree: Tree) -> None:
         within.setdefault(aside.above, []).append(aside)
     level = within.get(tree.root.aside, [])
     while level:
-        wrappers = [aside for aside in level if aside.wraps(free, told)]
-        for aside in level:
-            aside.node.skipped = True
-        for aside in wrappers:
-            aside.node.skipped = False
-            free, told = free + aside.own, told + aside.told
+        wrappers = []
+        for aside in sorted(level, key=lambda aside: -aside.length):
+            aside.node.skipped = not aside.wraps(free, told)
+            if not aside.node.skipped:
+                wrappers.append(aside)
+                free += aside.own
+        told += sum(aside.told for aside in wrappers)
         level = [inner for aside in wrappers for inner in within.get(aside, [])]
 
 
@@ -242,6 +246,20 @@ def _blocks(parts: list[Element]) -> list[str]:
     return blocks
 
 
+def _without_links(parts: list[Element | str], best: Element) -> list[Element | str]:
+    """The parts without blocks and lines that are mostly links; ``best`` stays."""
+    kept: list[Element | str] = []
+    for block, group in groupby(parts, lambda part: isinstance(part, Element) and (part is best or part.tag in BLOCKS)):
+        together = list(group)
+        for unit in [[part] for part in together] if block else [together]:
+            shown = [part for part in unit if isinstance(part, str) or not part.skipped]
+            length = sum(len(part.strip()) if isinstance(part, str) else part.length for part in shown)
+            linked = sum(part.linked for part in shown if isinstance(part, Element))
+            if best in unit or linked <= MOST_LINKED * length:
+                kept += unit
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as plain text; empty if there is none."""
     if not html:
@@ -265,15 +283,12 @@ def main_text(html: str | None) -> str:
         above = above.parent
     if best.tag in ("article", "main"):
         return " ".join(_blocks([best]))
-    least = max(10.0, best.score * 0.2)
-
-    def belongs(part: Element | str) -> bool:
-        if part is best or isinstance(part, str) or part.skipped:
-            return part is best
-        plain = part.tag in ("p", "h1", "h2") and _density(part) < 0.25
-        return part.score >= least or plain
-
-    return " ".join(_blocks([part for part in best.parent.parts if belongs(part)]))
+    # Otherwise all that stands beside it, or beside an element around it, belongs to it.
+    above = best
+    while above.parent:
+        above.parent.parts = _without_links(above.parent.parts, above)
+        above = above.parent
+    return " ".join(_blocks([tree.root]))
 
 
 def extract(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html: str = "html") -> DataFrame:

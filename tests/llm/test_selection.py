@@ -113,6 +113,18 @@ def test_wrappers_named_like_asides_keep_the_article():
             assert page_text.main_text(whole) == TEXT, (wrapper, story)
 
 
+def test_article_split_over_containers_is_whole():
+    long, short = "A made-up sentence, that goes on. " * 6, "Two hundred characters, once more " * 6
+    parts = [f"<p>{long}</p>" * 6, "<blockquote>Quoted</blockquote><h3>Part two</h3>", f"<p>{short}</p>" * 2, "<pre>x = 1</pre>"]
+    links = "<div><a href=/1>Another page</a> <a href=/2>One more page</a></div>"
+    want = " ".join(re.sub("<[^>]*>", " ", "".join(parts)).split())
+    flat = f"<div>{parts[0]}</div>{parts[1]}<div>{parts[2]}</div>{links}{parts[3]}"
+    nested = f"<div><div>{parts[0]}</div></div>{parts[1]}<section><div>{parts[2]}</div></section>{links}{parts[3]}"
+    for story in (flat, nested, f"<div>{nested}</div>"):
+        assert page_text.main_text(PAGE % story) == want
+    assert page_text.main_text(f"<div><p>{long}</p></div>Then <i>plain</i> text <a href=/>a</a>.") == f"{long}Then plain text a."
+
+
 def test_long_comments_do_not_pass_for_the_article():
     """Made-up comments, each an article of its own."""
     comment = "<li class=comment><article><p>Well, this comment, like the others, is long, and says nothing.</p></article></li>"
