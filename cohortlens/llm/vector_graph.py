@@ -5,9 +5,10 @@ own.  To link a vector, a greedy search from the middle of the shard proposes
 neighbours; of these the nearest is kept and all those dropped that lie closer
 to it than to the vector, by a relaxed margin, and so on.  That keeps a few
 edges in every direction, so that later searches can stride and then settle.
+Vectors too close for single precision to tell apart share one node.
 
-A query walks every shard's graph with a beam and is scored exactly on the
-vectors it ends at.
+A query walks every shard's graph with a beam and is scored exactly on all
+vectors of the nodes it ends at.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,9 @@ MARGIN = 1.2  # how much closer to a kept neighbour a dropped one must be
 ENTRIES = 32  # vectors a search starts from
 STRIDE = 4  # vectors whose edges a search follows at a time
 TOGETHER = 1024  # searches made side by side
+SAME = 1e-6  # distance up to which vectors share a node: a few rounding errors of single precision
+# How much nearer than its node's first vector another one can be to a query, for two nodes.
+SLACK = 2 * math.sqrt(2 * SAME) + SAME
 
 
 def _rows(column: pa.ChunkedArray) -> np.ndarray:
@@ -83,6 +88,31 @@ def beam_search(points: np.ndarray, edges: np.ndarray, starts: np.ndarray, targe
     return found, distance
 
 
+def share_nodes(points: np.ndarray) -> np.ndarray:
+    """For each unit vector the position of the one whose node it shares, its own if it is the first."""
+    first = np.full(len(points), -1)
+    for at in range(0, len(points), TOGETHER):
+        left = at + np.flatnonzero(first[at : at + TOGETHER] < 0)
+        leading = []
+        near = 1 - points[left] @ points[left].T <= SAME
+        np.fill_diagonal(near, True)
+        while len(left):
+            leader = near.argmax(axis=1)
+            leads = leader == np.arange(len(left))
+            taken = leads[leader]
+            first[left[taken]] = left[leader[taken]]
+            leading.append(left[leads])
+            left, near = left[~taken], near[~taken][:, ~taken]
+        later = at + TOGETHER + np.flatnonzero(first[at + TOGETHER :] < 0)
+        if leading and len(later):
+            leaders = np.concatenate(leading)
+            far = 1 - points[later] @ points[leaders].T
+            nearest = far.argmin(axis=1)
+            close = far[np.arange(len(later)), nearest] <= SAME
+            first[later[close]] = leaders[nearest[close]]
+    return first
+
+
 def robust_prune(points: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """At most ``DEGREE`` diverse neighbours for each owner out of its row of candidate ``nodes`` (-1: none)."""
     nodes = np.sort(nodes, axis=1)
@@ -150,10 +180,10 @@ def _taking_part(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, copies: int) -> DataFrame:
-    """Every distinct vector with its shard, ``edges`` and the ``copies`` smallest ids that have it.
+    """Every distinct vector with its shard, its ``node`` and the ``copies`` smallest ids that have it.
 
     ``vectors`` has ``id`` and ``vector``.  Vectors of different lengths lie in
-    different shards.
+    different shards.  The first vector of a node has its ``edges``, others none.
     """
     by_id = Window.partitionBy("vector").orderBy("id")
     few = vectors.withColumn("rank", F.row_number().over(by_id)).where(F.col("rank") <= copies)
@@ -162,10 +192,14 @@ def build_index(vectors: DataFrame, copies: int) -> DataFrame:
     dealt = distinct.select(F.size("vector").alias("length"), F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"), "vector", "ids")
 
     def link(table: pa.Table) -> pa.Table:
-        edges = build_graph(_unit(_rows(table["vector"])))
-        offsets = np.arange(len(edges) + 1, dtype=np.int32) * DEGREE
+        points = _unit(_rows(table["vector"]))
+        first = share_nodes(points)
+        leads = first == np.arange(len(first))
+        node = np.cumsum(leads) - 1
+        edges = build_graph(points[leads])
+        offsets = np.append(0, np.cumsum(leads) * DEGREE).astype(np.int32)
         rows = pa.ListArray.from_arrays(pa.array(offsets), pa.array(edges.astype(np.int32).ravel()))
-        linked = table.append_column("node", pa.array(np.arange(len(edges), dtype=np.int32)))
+        linked = table.append_column("node", pa.array(node[first].astype(np.int32)))
         return linked.append_column("edges", rows).cast(arrow)
 
     kind = vectors.schema["vector"].dataType.simpleString()
@@ -198,22 +232,31 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_column: str = "vec_id", v
     def search(shard: pa.Table, asked: pa.Table) -> pa.Table:
         hits = {"query_id": [], "ids": [], "score": []}
         if len(shard) and len(asked):
-            order = np.argsort(shard["node"].to_numpy())
-            exact, edges = _rows(shard["vector"])[order].astype(np.float64), _rows(shard["edges"])[order]
-            points, ids = _unit(exact), shard["ids"].take(pa.array(order)).to_pylist()
+            node, leads = shard["node"].to_numpy(), pc.list_value_length(shard["edges"]).to_numpy() > 0
+            order = np.lexsort((~leads, node))
+            # Where each node's vectors begin; the first of them stands for it in the graph.
+            begin = np.searchsorted(node[order], np.arange(leads.sum() + 1))
+            edges = _rows(shard["edges"].filter(pa.array(leads)))[np.argsort(node[leads])]
+            exact = _rows(shard["vector"])[order].astype(np.float64)
+            points, ids = _unit(exact[begin[:-1]]), shard["ids"].take(pa.array(order)).to_pylist()
+            smallest = np.array([some[0] for some in ids])
             starts = entries(len(points))
             wanted, names = _rows(asked["vector"]).astype(np.float64), asked["id"].to_pylist()
             norms = np.sqrt((exact**2).sum(axis=1))
             for at in range(0, len(wanted), TOGETHER):
                 part = wanted[at : at + TOGETHER]
-                found, _ = beam_search(points, edges, starts, _unit(part), SEARCH_BEAM)
-                scores = np.einsum("qnd,qd->qn", exact[found], part) / norms[found] / np.sqrt((part**2).sum(axis=1))[:, None]
-                scores[found < 0] = -np.inf
-                for i, best in enumerate(np.argsort(-scores, axis=1, kind="stable")[:, : 2 * count + 1]):
-                    for place in best[np.isfinite(scores[i, best])].tolist():
+                found, far = beam_search(points, edges, starts, _unit(part), SEARCH_BEAM)
+                # Nodes further off can't hold one of the nearest, as each node has a vector or more.
+                hopeful = (found >= 0) & (far <= far[:, [min(count, SEARCH_BEAM - 1)]] + SLACK)
+                for i, target in enumerate(part):
+                    nodes = found[i, hopeful[i]]
+                    members = np.concatenate([np.arange(begin[n], begin[n + 1]) for n in nodes])
+                    scores = np.einsum("nd,d->n", exact[members], target) / norms[members] / np.sqrt((target**2).sum())
+                    # One more than asked for, as a query doesn't find itself.
+                    for place in np.lexsort((smallest[members], -scores))[: count + 1].tolist():
                         hits["query_id"].append(names[at + i])
-                        hits["ids"].append(ids[found[i, place]])
-                        hits["score"].append(float(scores[i, place]))
+                        hits["ids"].append(ids[members[place]])
+                        hits["score"].append(float(scores[place]))
         return pa.table(hits, pa.schema([("query_id", pa.int64()), ("ids", pa.list_(pa.int64())), ("score", pa.float64())]))
 
     found = asked.groupBy(key).cogroup(replicated.groupBy(key)).applyInArrow(lambda a, s: search(s, a), "query_id long, ids array<long>, score double")

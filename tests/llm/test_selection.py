@@ -180,6 +180,26 @@ def test_nearest_vectors_reach_recall_and_break_ties(spark):
     assert vector_graph.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_nearest_vectors_within_a_large_group_of_near_copies(spark):
+    """Half the table is one vector: scaled, and embedded again with small differences."""
+    pick = np.random.default_rng(4)
+    vectors = pick.normal(size=(3000, 24))
+    vectors[1000:1700] = vectors[7] * pick.uniform(0.1, 10, size=(700, 1))
+    vectors[1700:2500] = vectors[7] * (1 + 1e-5 * pick.normal(size=(800, 24)))
+    vectors[2500:2600] = vectors[8] * 2.0 ** pick.integers(-9, 9, size=(100, 1))  # ties to the last bit
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = collections.defaultdict(list)
+    for r in vector_graph.nearest(table, table.where("vec_id % 50 = 0")).orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.vec_id)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for q in range(1000, 2500, 50):
+        # Squared distances tell cosines apart that differ by less than a rounding error.
+        apart = ((unit - unit[q]) ** 2).sum(axis=1) / 2
+        apart[q] = np.inf
+        assert len(got[q]) == 5 and apart[got[q]].max() <= np.sort(apart)[4] + 1e-14
+    assert got[2500] == [8, 2501, 2502, 2503, 2504] and got[2550] == [8, 2500, 2501, 2502, 2503]
+
+
 def test_few_rejected_hosts_are_sent_to_the_texts(spark, odd, capsys):
     host_rules.keep_good(odd).explain()
     plan = capsys.readouterr().out
