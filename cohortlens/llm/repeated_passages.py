@@ -1,13 +1,13 @@
-"""Remove passages that an earlier document already holds, by a depth-limited radix sort of suffixes.
+"""Remove passages that an earlier document already holds, by grouping suffixes and comparing hashes.
 
 A passage repeats if ``DEPTH`` bytes in a row also stand in a document with a
-smaller id.  Suffixes are ordered by their first ``DEPTH`` bytes only, in two
-passes from coarse to fine:
+smaller id.  Suffixes with the same first ``DEPTH`` bytes are brought together in
+two passes from coarse to fine, without putting them in byte order:
 
 1. by their anchor, the ``DIGIT`` bytes with the smallest hash among the first
    ``DEPTH``.  Neighbouring suffixes share anchors, so a run of about 18 of them
    is one row.  Runs whose anchor one document has to itself are dropped;
-2. by all ``DEPTH`` bytes, among the suffixes that share an anchor.  Equal ones
+2. by a 64-bit hash of all ``DEPTH`` bytes, among the suffixes that share an anchor.  Equal ones
    are exactly the repeated passages.
 
 A fixed-size bitmap tells the second pass which anchors are shared.  A position
