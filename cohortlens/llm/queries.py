@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (
@@ -12,11 +13,13 @@ from cohortlens.llm import (
     near_duplicates,
     packing,
     page_text,
+    personal_data,
     piece_codec,
     quality_grades,
     repeated_passages,
     token_counts,
     url_rules,
+    vector_codes,
     vector_graph,
 )
 from cohortlens.sources.tables import table_path
@@ -106,3 +109,28 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     vectors = read(spark, base, "embeddings")
     return vector_graph.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The code of every vector, what it loses, and what all vectors with its label lose together."""
+    coded, books = vector_codes.compress(read(spark, base, "embeddings"), keep=("label",))
+    digits = F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0")))
+    coded = coded.select("vec_id", "label", F.array_join(digits, "").alias("code"), "error").checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of personal data in its usual form, its digest, and all spans that hold personal data."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = personal_data.find(read(spark, base, "documents"))
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("pattern_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
