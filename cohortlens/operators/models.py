@@ -25,8 +25,11 @@ from cohortlens.functions import snap_prediction
 
 FAMILIES = ("logistic", "gbt")
 
-# Small enough that a few thousand rows already keep several cores busy.
+# A few thousand rows already keep several cores busy.  A larger table gets larger
+# partitions first, as every pass of a fit starts a task for each.
 ROWS_PER_PARTITION = 10_000
+SMALL_PARTITIONS = 32
+MOST_ROWS_PER_PARTITION = 1_000_000
 
 
 def prediction_column(target: str) -> str:
@@ -83,14 +86,19 @@ def label_ready(rows: DataFrame, target: str) -> DataFrame:
     return rows.withColumn(target, F.col(target).cast("double"))
 
 
+def partition_count(rows: int) -> int:
+    """How many partitions so many training rows are dealt over."""
+    small = min(math.ceil(rows / ROWS_PER_PARTITION), SMALL_PARTITIONS)
+    return max(1, small, math.ceil(rows / MOST_ROWS_PER_PARTITION))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal training rows over partitions of about ``ROWS_PER_PARTITION``, the same ones on every cluster.
+    """Deal training rows over ``partition_count`` partitions, the same ones on every cluster.
 
     Fitted trees depend on how rows are dealt and ordered, so both follow
     from the rows alone: neither cores nor input files play a part.
     """
-    partitions = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
-    return rows.repartition(partitions, "id").sortWithinPartitions(*rows.columns)
+    return rows.repartition(partition_count(rows.count()), "id").sortWithinPartitions(*rows.columns)
 
 
 def fit(family: str, target: str, training: DataFrame, **overrides) -> PipelineModel:

@@ -68,6 +68,9 @@ HEART_EXAM = T.StructType(
     ]
 )
 
+# The exported heart collection names its fields as the table does, but for the key.
+HEART_SOURCE_FIELDS = {"_id" if f.name == "id" else f.name: f.name for f in HEART_EXAM.fields}
+
 SCORE_REQUESTS = T.StructType(
     [
         T.StructField("request_id", T.LongType()),

@@ -59,6 +59,30 @@ def read_collection(
     return docs.select(*cols)
 
 
+def split_damaged(
+    spark: SparkSession, path: str, table: T.StructType, field_names: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """The documents of a JSON-lines export in ``table``'s types, and its damaged lines as ``line``, unchanged.
+
+    A line is damaged if it is no JSON object or has no ``_id``.  A field of
+    another type than the table's reads as NULL, as in ``read_collection``.
+    """
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    document = F.from_json("line", export_schema(table, field_names), {"mode": "PERMISSIVE"})
+    # An object that is cut short has no list of keys.
+    whole = F.json_object_keys("line").isNotNull() & F.trim("line").endswith("}")
+    read = lines.withColumn("document", F.when(whole, document))
+    source_of = {name: source for source, name in field_names.items()}
+    columns = []
+    for f in table.fields:
+        value = F.col("document").getField(source_of[f.name])
+        if f.name == "id":
+            value = F.coalesce(F.from_json(value, OBJECT_ID).getField("$oid"), value)
+        columns.append(value.alias(f.name))
+    sound = F.col("document").getField(source_of["id"]).isNotNull()
+    return read.where(sound).select(*columns), read.where(~sound).select("line")
+
+
 def read_sleep_collection(spark: SparkSession, path: str) -> DataFrame:
     """Sleep survey export with its original field names -> the typed survey table."""
     return read_collection(spark, path, schemas.SLEEP_SURVEY, schemas.SLEEP_SOURCE_FIELDS)
@@ -66,5 +90,4 @@ def read_sleep_collection(spark: SparkSession, path: str) -> DataFrame:
 
 def read_heart_collection(spark: SparkSession, path: str) -> DataFrame:
     """Heart exam export (fields named as the table) -> the typed exam table."""
-    names = {("_id" if f.name == "id" else f.name): f.name for f in schemas.HEART_EXAM.fields}
-    return read_collection(spark, path, schemas.HEART_EXAM, names)
+    return read_collection(spark, path, schemas.HEART_EXAM, schemas.HEART_SOURCE_FIELDS)

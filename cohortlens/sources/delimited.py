@@ -79,5 +79,6 @@ def list_cohort_records(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", True)
         .option("ignoreTrailingWhiteSpace", True)
+        .option("escape", '"')
         .csv(path)
     )

@@ -17,15 +17,14 @@ means move: an update of one row instead of all of them.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens import schemas, workspace
+from cohortlens import schemas
 from cohortlens.functions import activity_proxy, band_cholesterol
 from cohortlens.operators.harmonize import clean_sleep
+from cohortlens.sources import versions
 from cohortlens.streaming.sinks import commit_batch, limited, read_batches, write_batch
 
 SLEEP_SUMS_SCHEMA = T.StructType(
@@ -55,9 +54,6 @@ HEART_BASE_SCHEMA = T.StructType(
     ]
 )
 
-VERSION_SCHEMA = "version long, path string"
-
-
 def _start(stream: DataFrame, apply, checkpoint: str):
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
@@ -152,21 +148,15 @@ def cohort_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def published_versions(spark: SparkSession, out_dir: str) -> DataFrame:
     """``version`` and ``path`` of every published cohort table; the highest version is the newest."""
-    if not workspace.exists(spark, f"{out_dir}/published/_versions"):
-        return spark.createDataFrame([], VERSION_SCHEMA)
-    return spark.read.schema(VERSION_SCHEMA).parquet(f"{out_dir}/published/_versions")
+    return versions.all_versions(spark, f"{out_dir}/published")
 
 
 def publish(spark: SparkSession, out_dir: str) -> DataFrame:
     """Write the current cohort table as the next Parquet version under ``out_dir/published`` and return it.
 
     Any reader can take the newest one: its path stands in the table
-    ``out_dir/published/_versions``, which gets a row once the version is
-    complete.  Older versions stay as they were written.
+    ``out_dir/published/_versions``.  Older versions stay as they were written.
     """
-    newest = published_versions(spark, out_dir).agg(F.max("version")).first()[0] or 0
-    path = f"{out_dir}/published/version-{newest + 1:06d}-{uuid.uuid4().hex}"
-    table = workspace.materialize(cohort_table(spark, out_dir), path)
-    record = spark.createDataFrame([(newest + 1, path)], VERSION_SCHEMA)
-    record.write.mode("append").parquet(f"{out_dir}/published/_versions")
-    return table
+    table = cohort_table(spark, out_dir)
+    path = versions.write_version(spark, f"{out_dir}/published", table.write.parquet, overwrite=True)
+    return spark.read.schema(table.schema).parquet(path)

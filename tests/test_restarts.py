@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens import workspace
-from cohortlens.operators.models import ROWS_PER_PARTITION, spread
+from cohortlens.operators.models import ROWS_PER_PARTITION, partition_count, spread
 from cohortlens.operators.requests import in_id_ranges
 from cohortlens.plans import cohort, streams, training
 from cohortlens.sources import delimited, tables
@@ -77,6 +77,7 @@ def test_training_partitions_follow_from_the_rows(spark):
     dealt = [spread(rows.repartition(n)).withColumn("at", F.spark_partition_id()) for n in (1, 13)]
     assert [d.rdd.getNumPartitions() for d in dealt] == [3, 3]
     assert dealt[0].collect() == dealt[1].collect()
+    assert [partition_count(n) for n in (0, 10_000, 200_000, 10**7, 10**9)] == [1, 1, 20, 32, 1000]
 
 
 def test_id_ranges_are_balanced_despite_an_outlier(spark):
