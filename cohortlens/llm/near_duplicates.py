@@ -136,7 +136,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _links_across(outside: DataFrame, members: DataFrame, sets: DataFrame, similarity: float, percent: int) -> DataFrame:
-    """Links (a, b) that connect members ``outside`` a bucket's largest component to others of the bucket."""
+    """Links (a, b) between components, found by members ``outside`` a bucket's largest one."""
 
     def close(rows: DataFrame, to: DataFrame) -> DataFrame:
         """The rows that have a partner of another component with a close sketch, without pairing them."""
@@ -154,7 +154,7 @@ def _links_across(outside: DataFrame, members: DataFrame, sets: DataFrame, simil
     dealt = dealt.withColumns({"low": F.least("own", "with"), "high": F.greatest("own", "with")}).join(sets, "id")
 
     def connect(table: pa.Table) -> pa.Table:
-        ids, part = table["id"].to_numpy(), table["component"].to_numpy()
+        components = part = table["component"].to_numpy()
         lists = table["shingles"].combine_chunks()
         sizes = lists.value_lengths().to_numpy()
         ends = np.cumsum(sizes)
@@ -169,7 +169,7 @@ def _links_across(outside: DataFrame, members: DataFrame, sets: DataFrame, simil
             linked = np.flatnonzero(100 * common >= percent * (sizes[i] + sizes - common))
             for j in linked[np.unique(part[linked], return_index=True)[1]]:
                 if part[i] != part[j]:
-                    found.append((ids[i], ids[j]))
+                    found.append((components[i], components[j]))
                     part = np.where(part == part[j], part[i], part)
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
@@ -221,11 +221,11 @@ def group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percen
         .where("parts > 1")
     )
     outside = labelled.join(largest, "bucket").where("component != largest").drop("largest", "parts")
-    late = _links_across(outside, labelled, sets, similarity, percent).checkpoint()
-    labels = components(links.union(late))
+    joined = components(_links_across(outside, labelled, sets, similarity, percent).checkpoint())
 
     named = classes.select("set_key", F.col("id").alias("node")).join(labels, "node", "left")
-    named = named.select("set_key", F.coalesce("component", "node").alias("component"))
+    named = named.select("set_key", F.coalesce("component", "node").alias("node"))
+    named = named.join(joined, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     found = signed.join(named, "set_key", "left").select(
         F.col("id").alias(id_column),
         "n_shingles",

@@ -31,13 +31,15 @@ from cohortlens.llm.batches import model_bytes, remembered, with_text_results
 
 CAPACITY = 2048
 END_ID = 0  # closes each document
-GROUP_DOCUMENTS = 10_000  # packed together in one task
+GROUP_BYTES = 64 << 20  # of text that is packed together in one task; its token ids take up to twice that
 CACHED = 600_000  # words a worker remembers before it starts anew
 
 # How this kind of vocabulary cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space before a visible character always starts a new cut.
 WORD_START = re.compile(r" (?=\S)")
+# More white space in a row than the faster encoder's pattern takes.
+LONG_SPACE = re.compile(r"\s{100000}")
 
 
 def _byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
@@ -68,12 +70,17 @@ class Words(dict):
             self[word] = ids
         return ids
 
+    def by_library(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def plain(self, text: str) -> bytes:
+        if LONG_SPACE.search(text):
+            return self.by_library(text)
         return np.array(self.merges.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.added):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return self.by_library(text)
         first, *words = WORD_START.split(text)
         return self.plain(first) + b"".join(map(self.__getitem__, words))
 
@@ -146,7 +153,8 @@ def pack(
     text is a piece of one end id.  Repeated rows are packed like others, and
     other columns of ``docs`` are ignored, whatever their names.
     """
-    groups = max(1, math.ceil(docs.count() / GROUP_DOCUMENTS))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    groups = max(1, math.ceil(size / GROUP_BYTES))
     pieces = cut(docs, tokenizer_path, id_column, text, capacity, ids)
     packed = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import sentencepiece
@@ -86,3 +87,38 @@ def test_empty_table(odd):
     assert token_counts.count_tokens(none, PIECES).count() == 0
     assert piece_codec.encode(none, PIECES).count() == 0
     assert packing.pack(none, BYTES).count() == 0
+
+
+def test_long_runs_of_white_space():
+    with open(BYTES, "rb") as file:
+        words = packing.Words(file.read())
+    for text in (" " * 2_000_000, "a b" + "\n" * 2_000_000 + "c", "\t" * 2_000_000 + " end"):
+        want = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == want
+
+
+def plain_place(lengths: list[int], capacity: int) -> dict[int, int]:
+    """Sequence of each piece by the sum-of-squares rule, looking at every open sequence."""
+    left, place = [], {}
+    for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+        costs = []
+        for at, gap in enumerate(left):
+            if gap >= lengths[i]:
+                after = Counter(gap - lengths[i] if other == at else g for other, g in enumerate(left))
+                costs.append((sum(n * n for g, n in after.items() if g), gap, at))
+        if costs:
+            # Equal sums go to the smallest gap.
+            place[i] = min(cost[:2] for cost in costs)[1]
+            left[next(at for _, gap, at in costs if gap == place[i])] -= lengths[i]
+        else:
+            place[i] = capacity
+            left.append(capacity - lengths[i])
+    return place
+
+
+def test_places_follow_the_sum_of_squares():
+    pick = np.random.default_rng(6)
+    for _ in range(30):
+        lengths = pick.integers(1, 41, 60)
+        _, offset = packing.place(lengths, 40)
+        assert {i: 40 - at for i, at in enumerate(offset.tolist())} == plain_place(lengths.tolist(), 40)
