@@ -59,6 +59,8 @@ def with_text_results(
                 for value, field in zip(values, list(arrow)[len(keep) :], strict=True):
                     columns.append(value if isinstance(value, pa.Array) else pa.array(value, field.type))
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+        # Workers live on, and other operations need the room.
+        pa.default_memory_pool().release_unused()
 
     return sent.mapInArrow(run, schema)
 

@@ -31,8 +31,8 @@ from cohortlens.llm.batches import model_bytes, remembered, with_text_results
 
 CAPACITY = 2048
 END_ID = 0  # closes each document
-GROUP_BYTES = 64 << 20  # of text that is packed together in one task; its token ids take up to twice that
-CACHED = 600_000  # words a worker remembers before it starts anew
+GROUP_BYTES = 16 << 20  # of text that is packed together in one task; its token ids take up to twice that
+CACHED = 300_000  # words a worker remembers before it starts anew
 
 # How this kind of vocabulary cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -171,5 +171,7 @@ def pack(
             columns = [*batch.columns[:-2], pa.array(sequence[at:to]), pa.array(offset[at:to])]
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
             at = to
+        held.clear()
+        pa.default_memory_pool().release_unused()
 
     return packed.repartition(groups).mapInArrow(run, packed.schema)
