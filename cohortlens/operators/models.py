@@ -10,8 +10,9 @@ tree reduction, boosted trees aggregate split statistics per executor.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -81,6 +82,25 @@ def pipeline(family: str, target: str, **overrides) -> Pipeline:
     raise ValueError(f"unknown model family {family!r}; expected one of {FAMILIES}")
 
 
+# Registered settings that each family takes, and their names in MLlib.
+SETTINGS = {
+    "logistic": {"max_iter": "maxIter", "reg_param": "regParam"},
+    "gbt": {
+        "max_iter": "maxIter",
+        "max_depth": "maxDepth",
+        "max_bins": "maxBins",
+        "step_size": "stepSize",
+        "subsampling_rate": "subsamplingRate",
+        "seed": "seed",
+    },
+}
+
+
+def overrides(family: str, params: Mapping[str, float | None]) -> dict[str, float]:
+    """Settings of a registered run as arguments of ``pipeline``; those left NULL keep the family's defaults."""
+    return {argument: params[name] for name, argument in SETTINGS[family].items() if params.get(name) is not None}
+
+
 def label_ready(rows: DataFrame, target: str) -> DataFrame:
     """Cast the label to double, as the estimators expect."""
     return rows.withColumn(target, F.col(target).cast("double"))
@@ -116,11 +136,15 @@ def fit_many(
     threads (as MLlib's model selection does) keeps the executors busy
     during those steps.  Results equal fitting one after the other.
     """
-    if len(fits) <= 1 or parallelism <= 1:
-        return [fit(f, t, rows, **overrides) for f, t, rows in fits]
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(fits))) as pool:
-        futures = [pool.submit(fit, f, t, rows, **overrides) for f, t, rows in fits]
-        return [fu.result() for fu in futures]
+    return side_by_side([partial(fit, f, t, rows, **overrides) for f, t, rows in fits], parallelism)
+
+
+def side_by_side(jobs: Sequence[Callable[[], PipelineModel]], parallelism: int = 4) -> list[PipelineModel]:
+    """The results of independent fits, run from up to ``parallelism`` driver threads."""
+    if len(jobs) <= 1 or parallelism <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
+        return list(pool.map(lambda job: job(), jobs))
 
 
 def score(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:

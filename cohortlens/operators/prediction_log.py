@@ -104,12 +104,16 @@ def confusion_matrix(log: DataFrame) -> DataFrame:
 
 
 def f1_by_class(log: DataFrame, classes: tuple[float, ...] = schemas.BMI_CLASSES) -> DataFrame:
-    """Per run with evaluated entries and per class: support, predicted rows, TP, precision, recall, F1.
+    """Per run with evaluated entries and per class: support, predicted rows, TP, precision, recall, F1."""
+    return class_scores(evaluated_entries(log), classes)
+
+
+def class_scores(scored: DataFrame, classes: tuple[float, ...] = schemas.BMI_CLASSES) -> DataFrame:
+    """``f1_by_class`` over rows with run_id, bmi_label and predicted, all of which count.
 
     One aggregation per run computes all classes' counts; an entry with no
     predicted class counts against recall only.
     """
-    scored = evaluated_entries(log)
     entries = []
     for k in classes:
         lit_k = F.lit(float(k))

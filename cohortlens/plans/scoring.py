@@ -25,7 +25,8 @@ def score_valid_requests(models, parsed: DataFrame) -> DataFrame:
     return ml.score(models, valid).select(*PREDICTION_COLUMNS)
 
 
-def _predict_requests(spark: SparkSession, base: str, family: str, out_dir: str | None = None) -> DataFrame:
+def predict_requests(spark: SparkSession, base: str, family: str, out_dir: str | None = None) -> DataFrame:
+    """Score every valid request with the newest models saved under ``family``; writes and returns the predictions."""
     models = saved_models(spark, base, family)
     predictions = score_valid_requests(models, parse_requests(tables.score_requests(spark, base)))
     return workspace.materialize(predictions, out_dir or workspace.run_folder(spark, f"predictions/{family}"))
@@ -33,12 +34,12 @@ def _predict_requests(spark: SparkSession, base: str, family: str, out_dir: str
 
 def predict_requests_logistic(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Score every valid request with the saved logistic models; writes and returns the predictions."""
-    return _predict_requests(spark, base, "logistic", out_dir)
+    return predict_requests(spark, base, "logistic", out_dir)
 
 
 def predict_requests_gbt(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Score every valid request with the saved boosted-tree models; writes and returns the predictions."""
-    return _predict_requests(spark, base, "gbt", out_dir)
+    return predict_requests(spark, base, "gbt", out_dir)
 
 
 def predict_single_request(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -83,13 +84,23 @@ def _left_out_note(cohort: DataFrame) -> str:
     return "rows left out - " + "; ".join(parts)
 
 
-def _record_run(spark: SparkSession, family: str, key: str, home: str, source: str, note: str | None = None) -> None:
-    params = schemas.GBT_PARAMS if family == "gbt" else schemas.LOGISTIC_PARAMS
+def _record_run(
+    spark: SparkSession,
+    family: str,
+    key: str,
+    home: str,
+    source: str,
+    note: str | None = None,
+    params: Mapping[str, object] | None = None,
+    targets: Sequence[str] = schemas.TARGETS,
+) -> None:
+    if params is None:
+        params = schemas.LOGISTIC_PARAMS if family == "logistic" else schemas.GBT_PARAMS
     row = (
         uuid.uuid4().int % (2**62),
         family,
         dt.datetime.now(dt.timezone.utc),
-        list(schemas.TARGETS),
+        list(targets),
         list(schemas.FEATURES),
         (
             params.get("maxIter"),
@@ -132,6 +143,24 @@ def train_and_register(
     return models, home
 
 
+def save_and_register(
+    spark: SparkSession,
+    name: str,
+    models: Mapping[str, PipelineModel],
+    cohort: DataFrame,
+    source: str,
+    note: str,
+    params: Mapping[str, object] | None = None,
+) -> str:
+    """Save models chosen by other means than a family's defaults; ``saved_models`` finds them under ``name``."""
+    key = fingerprint(cohort)
+    home = _new_model_folder(spark, name, key)
+    for target, model in models.items():
+        model.write().save(f"{home}/{target}")
+    _record_run(spark, name, key, home, source, note, params, list(models))
+    return home
+
+
 def registered_runs(spark: SparkSession) -> DataFrame:
     """Every run this library recorded (empty when none)."""
     path = f"{workspace.job_folder(spark, REGISTRY_JOB)}/runs"
@@ -153,8 +182,8 @@ def latest_run(spark: SparkSession, family: str, source: str | None = None, key:
     return registered_runs(spark).filter(cond).orderBy(F.col("trained_at").desc()).first()
 
 
-def load_models(path: str) -> dict[str, PipelineModel]:
-    return {t: PipelineModel.load(f"{path}/{t}") for t in schemas.TARGETS}
+def load_models(path: str, targets: Sequence[str] = schemas.TARGETS) -> dict[str, PipelineModel]:
+    return {t: PipelineModel.load(f"{path}/{t}") for t in targets}
 
 
 def saved_models(spark: SparkSession, base: str, family: str) -> dict[str, PipelineModel]:
@@ -167,9 +196,8 @@ def saved_models(spark: SparkSession, base: str, family: str) -> dict[str, Pipel
     run = latest_run(spark, family, source=base)
     if run is None:
         _, path = train_and_register(spark, family, written_cohort(spark, base), base)
-    else:
-        path = run["model_path"]
-    return load_models(path)
+        return load_models(path)
+    return load_models(run["model_path"], run["label_columns"])
 
 
 def train_logistic_models(spark: SparkSession, base: str, cohort: str | None = None) -> DataFrame:
