@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import schemas
-from cohortlens.operators import matching, participants, regression
+from cohortlens.operators import matching, participants, regression, weighting
 from cohortlens.operators.harmonize import clean_sleep
 from cohortlens.plans.cohort import SLEEP_ROWS_SQL
 from cohortlens.sources import tables
@@ -29,6 +29,11 @@ def sleep_pressure_regression(spark: SparkSession, base: str) -> DataFrame:
     return regression.least_squares(rows, "bp", schemas.FEATURES)
 
 
+def survey_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Weights that give the survey the exams' shares of age groups and genders."""
+    return weighting.survey_weights(tables.sleep_survey(spark, base), tables.heart_exam(spark, base))
+
+
 # DuckDB restatements.
 
 MATCHED_EXAMS_SQL = f"""
