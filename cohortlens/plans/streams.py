@@ -15,6 +15,7 @@ from cohortlens import workspace
 from cohortlens.plans.requests import PARSED_REQUESTS_SQL
 from cohortlens.plans.training import saved_models
 from cohortlens.sources.tables import stream_source_path
+from cohortlens.streaming import error_alarm
 from cohortlens.streaming import harmonize as inc
 from cohortlens.streaming import prediction_log as merge_log
 from cohortlens.streaming import requests as feed
@@ -63,6 +64,12 @@ def merge_prediction_log(spark: SparkSession, base: str, out_dir: str | None = N
     return merge_log.log_table(spark, out)
 
 
+def prediction_error_alarm(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Which model runs' pressure errors have risen for good, kept current as the prediction log arrives."""
+    out = out_dir or workspace.run_folder(spark, "streams/error_alarm")
+    return error_alarm.update(spark, stream_source_path(base, "prediction_log"), out)
+
+
 # DuckDB restatements of the final tables (they equal the batch answers).
 
 VALID_REQUESTS_SQL = f"SELECT * FROM ({PARSED_REQUESTS_SQL}) AS p WHERE is_valid"
