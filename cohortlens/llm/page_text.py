@@ -7,7 +7,8 @@ the page doesn't mark how far that reaches, all text around it is kept with it
 except lists of links.  Parts
 that are never article text (navigation, footers, adverts, forms, scripts,
 comments) are left out wherever they stand.  A form, or an element named like
-such a part, that is wrapped around the article itself is no such part.
+such a part, that is wrapped around the article itself is no such part.  Ids are
+often made from headings, so one with other words in it says nothing.
 """
 
 from __future__ import annotations
@@ -38,6 +39,14 @@ ASIDE = re.compile(
 )
 # Names that tell what stands beside an element, and those page builders give to every block.
 NEUTRAL = re.compile(r"(?<!\S)(?:(?:has|with|no|without)[_-]\S+|elementor-widget(?:-container|-wrap)?(?![a-z]))", re.I)
+# Words that stand beside those in names of such parts.
+BESIDE = frozenset(
+    "area articles bar block body bottom box button buttons container content count form group holder icons inner items "
+    "left links list main message overlay page panel post posts primary reader right secondary section signup site slot "
+    "thread title top unit user view wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXTS = frozenset("p blockquote pre".split())
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -55,6 +64,22 @@ SHORTEST = 25  # characters of a paragraph that passes points
 UNFINISHED = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
 
 
+def _names(tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> str:
+    """The class, id and role names that may mark an element as a part around an article."""
+    names = []
+    for kind, value in attrs if tag not in HEADINGS else ():
+        if not value or kind not in ("class", "id", "role"):
+            continue
+        for name in value.split():
+            words = re.findall(r"[^\W\d_]+", name.lower())
+            if inside and "header" in words:
+                continue  # an article's own, with its title
+            if (kind == "id" or tag in TEXTS) and not all(word in BESIDE or ASIDE.fullmatch(word) for word in words):
+                continue
+            names.append(name)
+    return " ".join(names)
+
+
 class Element:
     __slots__ = ("tag", "parent", "skipped", "aside", "within", "parts", "score", "length", "linked", "commas")
 
@@ -107,13 +132,14 @@ class Tree(HTMLParser):
                 at = at.parent
             if at.tag == ended:
                 node = at.parent
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        inside = not node.within.isdisjoint(("article", "main"))
+        marks = _names(tag, attrs, inside)
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
         skipped = (
             node.skipped
             or hidden
             or tag in SKIPPED
-            or (tag == "header" and not node.within & {"article", "main"})
+            or (tag == "header" and not inside)
         )
         made = Element(tag, node, skipped)
         made.aside = node.aside

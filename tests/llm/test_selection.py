@@ -113,6 +113,17 @@ def test_wrappers_named_like_asides_keep_the_article():
             assert page_text.main_text(whole) == TEXT, (wrapper, story)
 
 
+def test_names_made_from_an_articles_words_are_kept():
+    story = (
+        '<header class="entry-header"><h1 id="search">Made-up title</h1></header>'
+        '<h2 id="related-work">Related work</h2><p class="share-price">The price of a share, as told.</p>'
+        '<section id="related-work"><h3 id="social-security">Social security</h3><p>It is, after all, text.</p></section>'
+    )
+    around = '<div id="comments"><p>First!</p></div><p class="ad">Buy this</p><div class="related-posts">Read on</div>'
+    want = " ".join(re.sub("<[^>]*>", " ", story).split())
+    assert page_text.main_text(PAGE % f"<article>{story}{around}</article>") == want
+
+
 def test_article_split_over_containers_is_whole():
     long, short = "A made-up sentence, that goes on. " * 6, "Two hundred characters, once more " * 6
     parts = [f"<p>{long}</p>" * 6, "<blockquote>Quoted</blockquote><h3>Part two</h3>", f"<p>{short}</p>" * 2, "<pre>x = 1</pre>"]
