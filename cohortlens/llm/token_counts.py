@@ -21,6 +21,7 @@ from cohortlens.llm.batches import model_bytes, with_text_results
 
 FREQUENT = 8192  # entries of the shared table
 TRACKED = 65536  # candidates each sketch follows
+MERGED = 64  # sketches that meet in one task, about 0.7 MB each
 SHORT = 32  # characters; longer pre-tokens are never worth sharing
 CACHED = 400_000  # entries a worker keeps before it starts anew
 
@@ -46,13 +47,18 @@ class PieceLengths(dict):
 def frequent_pre_tokens(docs: DataFrame, text: str = "text") -> list[str]:
     """The most frequent short pre-tokens of all texts, by a mergeable sketch.
 
-    At most ``FREQUENT`` strings of ``SHORT`` characters reach the driver.
+    Sketches are merged in levels, so no task gets more of them when there are
+    more tasks.  At most ``FREQUENT`` strings of ``SHORT`` characters reach the
+    driver.
     """
-    words = docs.select(F.explode(F.split(F.col(text), " ")).alias("word")).where(
-        F.length("word").between(1, SHORT)
-    )
-    top = words.agg(F.expr(f"approx_top_k(word, {FREQUENT}, {TRACKED})").alias("top")).first().top
-    return [entry.item for entry in top or []]
+    words = docs.select(F.explode(F.split(F.col(text), " ")).alias("word"), F.floor(F.spark_partition_id() / MERGED).alias("part"))
+    words = words.where(F.length("word").between(1, SHORT))
+    sketches = words.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED})").alias("sketch"))
+    merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch")
+    sketches = sketches.groupBy(F.floor(F.col("part") / MERGED).alias("part")).agg(merged)
+    # By a constant, so that no texts give no row.
+    whole = sketches.groupBy(F.lit("all")).agg(merged).select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top"))
+    return [entry.item for row in whole.collect() for entry in row.top]
 
 
 def count_tokens(
