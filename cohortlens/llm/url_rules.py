@@ -39,6 +39,40 @@ class PatternRule(NamedTuple):
     words: tuple[str, ...]
     verdict: str
 
+    @property
+    def regex(self) -> str:
+        return rf"(?s)(^|[^a-z0-9]){'[-._]'.join(map(re.escape, self.words))}([^a-z0-9]|$)"
+
+    @property
+    def tokens(self) -> list[str]:
+        return list(self.words)
+
+
+class UrlPattern(NamedTuple):
+    """A verdict on URLs whose host and path hold ``text``, in any case.
+
+    ``*`` stands for any characters and ``^`` for one that is no letter or digit,
+    or for either end.  A ``|`` at the start or end of the text ties it to that
+    end.  A pattern that allows is an exception to those that block.
+    """
+
+    text: str
+    verdict: str
+
+    @property
+    def regex(self) -> str:
+        # A line feed parts host and path.
+        parts = {"*": ".*", "^": "(?:[^a-z0-9]|^|$)", "/": "\\n?/"}
+        body = "".join(parts.get(c, re.escape(c)) for c in self.text.strip("|").lower())
+        return f"(?s){'^' * self.text.startswith('|')}{body}{'$' * self.text.endswith('|')}"
+
+    @property
+    def tokens(self) -> list[str]:
+        """Runs of letters and digits that neither ``*`` nor an open end can extend."""
+        text = self.text.lower()
+        runs = re.finditer("[a-z0-9]+", text)
+        return [run[0] for run in runs if not {text[run.start() - 1 : run.start()], text[run.end() : run.end() + 1]} & {"", "*"}]
+
 
 SITE_RULES = (
     SiteRule("net", "/", "block"),
@@ -73,11 +107,13 @@ def _tokens(text: str) -> list[str]:
     return [t for t in re.split(TOKEN_GAP, text.lower()) if t]
 
 
-def rule_table(like: DataFrame, sites: Iterable[SiteRule], patterns: Iterable[PatternRule]) -> DataFrame:
+def rule_table(like: DataFrame, sites: Iterable[SiteRule], patterns: Iterable[PatternRule | UrlPattern]) -> DataFrame:
     """All rules as rows: ``rule`` (null for patterns), ``verdict``, ``length``, ``regex`` and ``tokens``.
 
     Expressions run on the host, a line feed and the path.  A site rule's path
-    may end inside a token, so only tokens closed by a separator are literal.
+    may end inside a token, so only tokens closed by a separator are literal.  A
+    rule without a literal token is filed under the empty one, which all URLs hold.
+    Site rules outrank patterns, and patterns that allow outrank those that block.
     """
     rows = []
     for site in sites:
@@ -85,8 +121,8 @@ def rule_table(like: DataFrame, sites: Iterable[SiteRule], patterns: Iterable[Pa
         regex = rf"(?s)^([^\n]*\.)?{re.escape(site.host)}\n{re.escape(site.path)}"
         rows.append((site.name, site.verdict, len(site.name), regex, _tokens(site.host) + _tokens(closed)))
     for pattern in patterns:
-        words = "[-._]".join(map(re.escape, pattern.words))
-        rows.append((None, pattern.verdict, 0, rf"(?s)(^|[^a-z0-9]){words}([^a-z0-9]|$)", list(pattern.words)))
+        rank = 0 if pattern.verdict == "allow" else -1
+        rows.append((None, pattern.verdict, rank, pattern.regex, pattern.tokens or [""]))
     schema = "rule string, verdict string, length int, regex string, tokens array<string>"
     return like.sparkSession.createDataFrame(rows, schema)
 
@@ -96,19 +132,20 @@ def judge(
     id_column: str = "page_id",
     url: str = "url",
     sites: Iterable[SiteRule] = SITE_RULES,
-    patterns: Iterable[PatternRule] = PATTERN_RULES,
+    patterns: Iterable[PatternRule | UrlPattern] = PATTERN_RULES,
 ) -> DataFrame:
     """``host``, ``path``, ``rule`` and ``verdict`` for each page, one row per input row.
 
     The longest site rule that fits decides and is named in ``rule``; without
-    one, a pattern rule may block, and all other URLs are allowed.  A null URL
+    one, a pattern may block unless another allows, and all other URLs are allowed.  A null URL
     or one without ``://`` has an empty host and path and is allowed.  Other
     columns of ``pages`` are ignored, whatever their names.
     """
     rules = rule_table(pages, sites, patterns)
     urls = pages.select(host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path")).distinct()
     target = F.concat_ws("\n", "host", "path")
-    held = urls.select("host", "path", F.explode(F.array_distinct(F.split(F.lower(target), TOKEN_GAP))).alias("token"))
+    tokens = F.array_union(F.split(F.lower(target), TOKEN_GAP), F.array(F.lit("")))
+    held = urls.select("host", "path", F.explode(tokens).alias("token"))
 
     literals = rules.select("regex", F.explode("tokens").alias("token"))
     counts = held.join(literals.select("token").distinct(), "token", "left_semi").groupBy("token").count()

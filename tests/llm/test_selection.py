@@ -81,6 +81,30 @@ ARTICLE = """<h1>Head&amp;line</h1><p><b>Some  text&nbsp;here, long enough, to p
 TEXT = "Head&line Some text here, long enough, to pass points on. More Short. one two Last paragraph, again with commas, and a link."
 
 
+def test_url_patterns_equal_running_every_rule_on_every_url(spark):
+    """Made-up addresses and rules with wildcards, anchors, separators and exceptions."""
+    pick, words = random.Random(12), ["ads", "ad", "shop", "news", "track", "img", "x1", "casino", "blog", "en"]
+    texts = set()
+    for _ in range(1500):
+        body = "".join(pick.choice(words) + pick.choice(["/", ".", "*", "^", "-", ""]) for _ in range(pick.randint(1, 4)))
+        texts.add(pick.choice(["", "|", "^", "*", "/"]) + body + pick.choice(["", "|", "^", "*"]))
+    rules = [url_rules.UrlPattern(text, "allow" if pick.random() < 0.2 else "block") for text in sorted(texts)]
+    urls = [
+        f"https://{pick.choice(words)}.{pick.choice(words)}{pick.randint(1, 99)}.example/" + "/".join(pick.choices(words, k=pick.randint(0, 3)))
+        for _ in range(300)
+    ]
+    some = rules[::20]
+    for chosen in (some, rules):
+        want = {}
+        for i, url in enumerate(urls):
+            target = re.sub("^https://([^/]*)", "\\1\n", url)
+            verdicts = {rule.verdict for rule in chosen if re.search(rule.regex, target)}
+            want[i] = "block" if verdicts == {"block"} else "allow"
+        got = url_rules.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), sites=(), patterns=chosen)
+        assert {r.page_id: r.verdict for r in got.collect()} == want
+        assert chosen is rules or len(set(want.values())) == 2
+
+
 def test_main_text(spark):
     cases = {
         1: (PAGE % f"<article>{ARTICLE}</article>", TEXT),
