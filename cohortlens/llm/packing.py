@@ -32,14 +32,15 @@ from cohortlens.llm.batches import model_bytes, remembered, with_text_results
 CAPACITY = 2048
 END_ID = 0  # closes each document
 GROUP_BYTES = 16 << 20  # of text that is packed together in one task; its token ids take up to twice that
-CACHED = 300_000  # words a worker remembers before it starts anew
+CACHED = 450_000  # words a worker remembers before it starts anew
 
 # How this kind of vocabulary cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space before a visible character always starts a new cut.
 WORD_START = re.compile(r" (?=\S)")
 # More white space in a row than the faster encoder's pattern takes.
-LONG_SPACE = re.compile(r"\s{100000}")
+MOST_SPACE = 100_000
+LONG_SPACE = re.compile(rf"\s{{{MOST_SPACE}}}")
 
 
 def _byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
@@ -74,7 +75,7 @@ class Words(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def plain(self, text: str) -> bytes:
-        if LONG_SPACE.search(text):
+        if len(text) >= MOST_SPACE and LONG_SPACE.search(text):
             return self.by_library(text)
         return np.array(self.merges.encode_ordinary(text), "<u4").tobytes()
 
