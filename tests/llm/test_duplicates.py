@@ -93,6 +93,17 @@ def test_passages(spark, odd_texts):
     assert {r.doc_id: r.text or "" for r in cut.collect()} == {i: k.decode("utf-8", "ignore") for i, k in want.items()}
 
 
+def test_frequent_passages_and_a_full_map(spark, monkeypatch):
+    """The same cuts if frequent anchors are dealt over groups and the map of shared anchors doesn't suffice."""
+    shared, again = sentence(3, 25), "So it goes. "
+    texts = [(i, sentence(200 + i, 6) + shared[i % 9 :] + sentence(300 + i % 4, 12) + again * (i % 30)) for i in range(90)]
+    monkeypatch.setattr(repeated_passages, "FREQUENT", 20)
+    for fill in (1, 0):
+        monkeypatch.setattr(repeated_passages, "MAP_FILL", fill)
+        got = repeated_passages.remove_repeats(table(spark, texts)).collect()
+        assert {r.doc_id: bytes(r.kept) for r in got} == brute_cuts(texts)
+
+
 def test_empty_table(odd):
     none = odd.limit(0)
     assert near_duplicates.group(none).count() == near_duplicates.keep_one(none).count() == 0
