@@ -95,6 +95,28 @@ def test_single_request_matches_table_scoring(spark, small, logistic_report):
     assert not bad.is_valid and bad.bp_prediction is None and bad.bmi_prediction is None
 
 
+def test_form_is_answered_without_a_job(spark, small, logistic_report):
+    # Made-up form answers: two valid ones and one with a word in a number field.
+    fields = ("age", "gender", "exercise", "quality", "duration", "stress")
+    answers = [("45", "1", "60", "7", "7.5", "4"), (" 61", "0", "1e1", "5", "6", "8"), ("45", "1", "sixty", "7", "7.5", "4")]
+    for family in ("logistic", "gbt"):
+        models = training.saved_models(spark, small, family)
+        for answer in answers:
+            form = dict(zip(fields, answer, strict=True))
+            want = scoring.predict_single_request(spark, small, **form, family=family).first()
+            spark.sparkContext.setJobGroup("form", "answers of the test")
+            got = scoring.answer_form(spark, models, form)
+            assert not spark.sparkContext.statusTracker().getJobIdsForGroup("form")
+            spark.sparkContext.setJobGroup("other", "rest of the test")
+            assert got == ({"bp": want.bp_prediction, "bmi": want.bmi_prediction} if want.is_valid else None)
+
+
+def test_scoring_latency(spark, small, logistic_report):
+    rows = scoring.model_scoring_latency(spark, small, forms=20).collect()
+    assert [(r.algorithm, r.forms) for r in rows] == [("logistic", 20), ("gbt", 20)]
+    assert all(0 < r.median_ms <= r.p99_ms <= r.longest_ms for r in rows)
+
+
 def test_indexed_pressure_model(spark, small):
     r = training.fit_logistic_bp_indexed(spark, small).first()
     rows = hz.training_rows(training.written_cohort(spark, small), "bp")
