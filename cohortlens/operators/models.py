@@ -32,6 +32,10 @@ ROWS_PER_PARTITION = 10_000
 SMALL_PARTITIONS = 32
 MOST_ROWS_PER_PARTITION = 1_000_000
 
+# Equal rows of a larger table are fitted together, none weighing more than a row in so many.
+LIGHTEST_SHARE = 1_000_000
+WEIGHT = "weight"
+
 
 def prediction_column(target: str) -> str:
     return f"{target}_prediction"
@@ -106,6 +110,24 @@ def label_ready(rows: DataFrame, target: str) -> DataFrame:
     return rows.withColumn(target, F.col(target).cast("double"))
 
 
+def weighted(rows: DataFrame, target: str, *kept: str) -> DataFrame:
+    """Training rows with a ``WEIGHT``; in a large table, equal rows become one that weighs as much as they do.
+
+    Rows are equal in the target, the features and the ``kept`` columns; the others
+    are dropped.  Traits take few values each and exam rows share those they borrow,
+    so the result grows more slowly than the table.  A group is cut into several rows
+    where it would outweigh the rest: boosted trees choose their bins from a sample.
+    """
+    heaviest = math.ceil(rows.count() / LIGHTEST_SHARE)
+    if heaviest <= 1:
+        return rows.withColumn(WEIGHT, F.lit(1.0))
+    columns = [target, *schemas.FEATURES, *kept]
+    groups = rows.groupBy(columns).agg(F.count(F.lit(1)).alias("n"))
+    before = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(heaviest).cast("long")))
+    weight = F.least(F.col("n") - F.col("before"), F.lit(heaviest)).cast("double")
+    return groups.withColumn("before", before).select(*columns, weight.alias(WEIGHT))
+
+
 def partition_count(rows: int) -> int:
     """How many partitions so many training rows are dealt over."""
     small = min(math.ceil(rows / ROWS_PER_PARTITION), SMALL_PARTITIONS)
@@ -118,12 +140,24 @@ def spread(rows: DataFrame) -> DataFrame:
     Fitted trees depend on how rows are dealt and ordered, so both follow
     from the rows alone: neither cores nor input files play a part.
     """
-    return rows.repartition(partition_count(rows.count()), "id").sortWithinPartitions(*rows.columns)
+    keys = ["id"] if "id" in rows.columns else rows.columns
+    return rows.repartition(partition_count(rows.count()), *keys).sortWithinPartitions(*rows.columns)
+
+
+def fit_weighted(estimator: Pipeline, target: str, training: DataFrame) -> PipelineModel:
+    """Fit on ``weighted`` rows, which are worked out once; rows that have a ``WEIGHT`` are taken as they are."""
+    if WEIGHT in training.columns:
+        return estimator.fit(spread(training))
+    rows = weighted(training, target).persist()
+    try:
+        return estimator.fit(spread(rows))
+    finally:
+        rows.unpersist()
 
 
 def fit(family: str, target: str, training: DataFrame, **overrides) -> PipelineModel:
     """Fit one target's pipeline on rows that already passed ``training_rows``."""
-    return pipeline(family, target, **overrides).fit(spread(label_ready(training, target)))
+    return fit_weighted(pipeline(family, target, weightCol=WEIGHT, **overrides), target, label_ready(training, target))
 
 
 def fit_many(
@@ -209,15 +243,15 @@ def fit_indexed_logistic(training: DataFrame, target: str = "bp", **overrides) -
         predictionCol=f"{target}_index_prediction",
         rawPredictionCol="",
         probabilityCol="",
+        weightCol=WEIGHT,
         **params,
     )
-    training = spread(training)
     indexer_model = indexer.fit(training)
     back = IndexToString(
         inputCol=f"{target}_index_prediction", outputCol=f"{target}_label_text", labels=indexer_model.labels
     )
     stages = Pipeline(stages=[indexer_model, _assembler(target, schemas.FEATURES), lr, back])
-    return stages.fit(training)
+    return fit_weighted(stages, target, training)
 
 
 def indexed_metrics(model: PipelineModel, training: DataFrame, target: str = "bp") -> DataFrame:
