@@ -108,21 +108,29 @@ def f1_by_class(log: DataFrame, classes: tuple[float, ...] = schemas.BMI_CLASSES
     return class_scores(evaluated_entries(log), classes)
 
 
-def class_scores(scored: DataFrame, classes: tuple[float, ...] = schemas.BMI_CLASSES) -> DataFrame:
+def class_scores(
+    scored: DataFrame, classes: tuple[float, ...] = schemas.BMI_CLASSES, copies: str | None = None
+) -> DataFrame:
     """``f1_by_class`` over rows with run_id, bmi_label and predicted, all of which count.
 
+    A row counts as often as its column ``copies`` says, or once without one.
+
     One aggregation per run computes all classes' counts; an entry with no
     predicted class counts against recall only.
     """
+
+    def count(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col(copies)).otherwise(0)) if copies else F.count_if(condition)
+
     entries = []
     for k in classes:
         lit_k = F.lit(float(k))
         entries.append(
             F.struct(
                 lit_k.alias("bmi_class"),
-                F.count_if(F.col("bmi_label") == lit_k).alias("support"),
-                F.count_if(F.col("predicted") == lit_k).alias("predicted_rows"),
-                F.count_if((F.col("bmi_label") == lit_k) & (F.col("predicted") == lit_k)).alias("true_positives"),
+                count(F.col("bmi_label") == lit_k).alias("support"),
+                count(F.col("predicted") == lit_k).alias("predicted_rows"),
+                count((F.col("bmi_label") == lit_k) & (F.col("predicted") == lit_k)).alias("true_positives"),
             )
         )
     per_class = scored.groupBy("run_id").agg(F.array(*entries).alias("c")).select("run_id", F.inline("c"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import schemas
 from cohortlens.operators import models as ml
+from cohortlens.operators import prediction_log as pl
 
 COPIES = 5
 
@@ -42,3 +43,10 @@ def test_equal_rows_taken_together_give_the_same_model(answers, monkeypatch, fam
     asked = answers.select(*schemas.FEATURES).distinct()
     both = together.transform(plain.transform(asked).withColumnsRenamed({"bmi_prediction": "want", "bmi_features": "f"}))
     assert both.where(F.abs(F.col("want") - F.col("bmi_prediction")) > 1e-6).count() <= asked.count() // 100
+
+
+def test_scores_count_copies(spark):
+    rows = [(1, 0.0, 0.0, 3), (1, 0.0, 1.0, 2), (1, 1.0, 1.0, 4), (1, 2.0, None, 1)]
+    scored = spark.createDataFrame(rows, "run_id long, bmi_label double, predicted double, copies long")
+    every = scored.select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    assert sorted(map(str, pl.class_scores(scored, copies="copies").collect())) == sorted(map(str, pl.class_scores(every).collect()))
