@@ -2,9 +2,8 @@
 
 Each target gets its own ``PipelineModel`` (feature assembler + estimator)
 whose output columns carry the target's name, so both targets' models can
-score the same table one after the other.  Training and scoring are MLlib's
-distributed implementations: logistic regression aggregates gradients with a
-tree reduction, boosted trees aggregate split statistics per executor.
+score the same table one after the other.  Boosted trees are fitted by MLlib,
+logistic models by ``operators.logistic``; both are scored by MLlib.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import schemas
 from cohortlens.functions import snap_prediction
+from cohortlens.operators import logistic
 
 FAMILIES = ("logistic", "gbt")
 
@@ -110,6 +110,13 @@ def label_ready(rows: DataFrame, target: str) -> DataFrame:
     return rows.withColumn(target, F.col(target).cast("double"))
 
 
+def _pieces(groups: DataFrame, heaviest: int) -> DataFrame:
+    """``groups`` of ``n`` rows each, cut into rows with a ``WEIGHT`` of at most ``heaviest``."""
+    before = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(heaviest).cast("long")))
+    weight = F.least(F.col("n") - F.col("before"), F.lit(heaviest)).cast("double")
+    return groups.withColumn("before", before).withColumn(WEIGHT, weight).drop("n", "before")
+
+
 def weighted(rows: DataFrame, target: str, *kept: str) -> DataFrame:
     """Training rows with a ``WEIGHT``; in a large table, equal rows become one that weighs as much as they do.
 
@@ -121,11 +128,7 @@ def weighted(rows: DataFrame, target: str, *kept: str) -> DataFrame:
     heaviest = math.ceil(rows.count() / LIGHTEST_SHARE)
     if heaviest <= 1:
         return rows.withColumn(WEIGHT, F.lit(1.0))
-    columns = [target, *schemas.FEATURES, *kept]
-    groups = rows.groupBy(columns).agg(F.count(F.lit(1)).alias("n"))
-    before = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(heaviest).cast("long")))
-    weight = F.least(F.col("n") - F.col("before"), F.lit(heaviest)).cast("double")
-    return groups.withColumn("before", before).select(*columns, weight.alias(WEIGHT))
+    return _pieces(rows.groupBy(target, *schemas.FEATURES, *kept).agg(F.count(F.lit(1)).alias("n")), heaviest)
 
 
 def partition_count(rows: int) -> int:
@@ -144,20 +147,24 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(partition_count(rows.count()), *keys).sortWithinPartitions(*rows.columns)
 
 
-def fit_weighted(estimator: Pipeline, target: str, training: DataFrame) -> PipelineModel:
-    """Fit on ``weighted`` rows, which are worked out once; rows that have a ``WEIGHT`` are taken as they are."""
-    if WEIGHT in training.columns:
-        return estimator.fit(spread(training))
-    rows = weighted(training, target).persist()
-    try:
-        return estimator.fit(spread(rows))
-    finally:
-        rows.unpersist()
+def fit_logistic(estimator: LogisticRegression, training: DataFrame) -> LogisticRegressionModel:
+    """Fit on rows that may have a ``WEIGHT``; without one, each counts once."""
+    rows = training if WEIGHT in training.columns else training.withColumn(WEIGHT, F.lit(1.0))
+    return logistic.fit(estimator, rows, schemas.FEATURES)
 
 
 def fit(family: str, target: str, training: DataFrame, **overrides) -> PipelineModel:
     """Fit one target's pipeline on rows that already passed ``training_rows``."""
-    return fit_weighted(pipeline(family, target, weightCol=WEIGHT, **overrides), target, label_ready(training, target))
+    estimator = pipeline(family, target, weightCol=WEIGHT, **overrides)
+    rows = label_ready(training, target)
+    if family == "logistic":
+        assembler, regression = estimator.getStages()
+        return PipelineModel([assembler, fit_logistic(regression, rows)])
+    rows = (rows if WEIGHT in rows.columns else weighted(rows, target)).persist()
+    try:
+        return estimator.fit(spread(rows))
+    finally:
+        rows.unpersist()
 
 
 def fit_many(
@@ -250,8 +257,8 @@ def fit_indexed_logistic(training: DataFrame, target: str = "bp", **overrides) -
     back = IndexToString(
         inputCol=f"{target}_index_prediction", outputCol=f"{target}_label_text", labels=indexer_model.labels
     )
-    stages = Pipeline(stages=[indexer_model, _assembler(target, schemas.FEATURES), lr, back])
-    return fit_weighted(stages, target, training)
+    model = fit_logistic(lr, indexer_model.transform(training))
+    return PipelineModel([indexer_model, _assembler(target, schemas.FEATURES), model, back])
 
 
 def indexed_metrics(model: PipelineModel, training: DataFrame, target: str = "bp") -> DataFrame:
