@@ -131,6 +131,21 @@ def weighted(rows: DataFrame, target: str, *kept: str) -> DataFrame:
     return _pieces(rows.groupBy(target, *schemas.FEATURES, *kept).agg(F.count(F.lit(1)).alias("n")), heaviest)
 
 
+def averaged(rows: DataFrame, target: str) -> DataFrame:
+    """Rows with a ``WEIGHT``; in a large table, rows with equal features become one with their average label.
+
+    Trees with squared loss can't tell the two apart: equal features always share a
+    leaf, and how labels differ among them is the same for every split.
+    """
+    if WEIGHT not in rows.columns:
+        rows = rows.withColumn(WEIGHT, F.lit(1.0))
+    heaviest = math.ceil((rows.agg(F.sum(WEIGHT)).first()[0] or 0) / LIGHTEST_SHARE)
+    if heaviest <= 1:
+        return rows
+    label = F.sum(F.col(target) * F.col(WEIGHT)) / F.sum(WEIGHT)
+    return _pieces(rows.groupBy(*schemas.FEATURES).agg(label.alias(target), F.sum(WEIGHT).cast("long").alias("n")), heaviest)
+
+
 def partition_count(rows: int) -> int:
     """How many partitions so many training rows are dealt over."""
     small = min(math.ceil(rows / ROWS_PER_PARTITION), SMALL_PARTITIONS)
@@ -160,7 +175,7 @@ def fit(family: str, target: str, training: DataFrame, **overrides) -> PipelineM
     if family == "logistic":
         assembler, regression = estimator.getStages()
         return PipelineModel([assembler, fit_logistic(regression, rows)])
-    rows = (rows if WEIGHT in rows.columns else weighted(rows, target)).persist()
+    rows = averaged(rows, target).persist()
     try:
         return estimator.fit(spread(rows))
     finally:

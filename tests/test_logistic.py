@@ -49,3 +49,15 @@ def test_passes_go_over_distinct_features(spark, answers, monkeypatch):
     monkeypatch.setattr(logistic, "minimize", first_pass_only)
     ml.fit("logistic", "bmi", answers)
     assert calls.value == 1 and rows.value == answers.select(*schemas.FEATURES).distinct().count()
+
+
+def test_trees_of_average_labels_equal_trees_of_every_row(answers, monkeypatch):
+    plain = ml.fit("gbt", "bmi", answers, maxIter=3)
+    monkeypatch.setattr(ml, "LIGHTEST_SHARE", 300)
+    merged = ml.averaged(answers, "bmi")
+    assert merged.count() == answers.select(*schemas.FEATURES).distinct().count()
+    assert merged.agg(F.sum(ml.WEIGHT)).first()[0] == answers.count()
+    together = ml.fit("gbt", "bmi", answers, maxIter=3)
+    asked = answers.select(*schemas.FEATURES).distinct()
+    both = together.transform(plain.transform(asked).withColumnsRenamed({"bmi_prediction": "want", "bmi_features": "f"}))
+    assert both.where(F.abs(F.col("want") - F.col("bmi_prediction")) > 1e-6).count() <= asked.count() // 100
