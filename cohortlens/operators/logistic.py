@@ -4,12 +4,17 @@ The likelihood depends on the labels only through each class's sum of features.
 Those sums are worked out once.  A pass of the fit then needs how many rows share
 each set of features, whatever their labels: traits take few values each, so that
 table grows more slowly than the training rows.
+
+A class's weight at some features is a product of one factor for the first half of
+them and one for the rest.  Where most pairs of such halves occur, a pass works out
+the factors once per half and multiplies matrices, instead of going over the pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,10 @@ from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK = 1024  # rows looked at together: their class probabilities fit a core's cache
+BLOCK = 100_000  # rows packed together
+CHUNK = 256  # rows looked at together: their class probabilities fit a core's cache
+CELL_WORK = 16  # a pair of halves in a grid, missing or not, takes as long as so many classes of a row
+LEAST_TOTAL = 1e-200  # below this, sums of products of factors lose digits
 MEMORY = 10  # steps from which the curvature is estimated
 TRIALS = 20  # step lengths tried in one direction
 
@@ -28,10 +36,35 @@ Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 def _pack(batches: Iterator[pa.RecordBatch], mean: np.ndarray, scale: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows of features and a count as blocks of scaled features, a one for the intercept, and the count."""
-    for batch in batches:
-        columns = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-        block = np.column_stack([(columns[:, :-1] - mean) * scale, np.ones(len(columns)), columns[:, -1]])
-        yield pa.RecordBatch.from_arrays([pa.array([block.tobytes()], pa.binary())], names=["block"])
+    waiting = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            columns = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            waiting.append(np.column_stack([(columns[:, :-1] - mean) * scale, np.ones(len(columns)), columns[:, -1]]))
+        if waiting and (batch is None or sum(map(len, waiting)) >= BLOCK):
+            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(waiting).tobytes()], pa.binary())], names=["block"])
+            waiting = []
+
+
+def _grid(block: np.ndarray, classes: int) -> np.ndarray | tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different first halves of a block's features, the different second halves, and the count of each pair.
+
+    The block itself where too few pairs occur, or there are too few classes, for that to be less work.
+    """
+    half = _half(block.shape[1] - 1)
+    if classes < CELL_WORK:
+        return block
+    first, i = np.unique(block[:, :half], axis=0, return_inverse=True)
+    second, j = np.unique(block[:, half:-1], axis=0, return_inverse=True)
+    if CELL_WORK * len(first) * len(second) > classes * len(block) or 4 * (len(first) + len(second)) > len(block):
+        return block
+    counts = np.bincount(i * len(second) + j, block[:, -1], len(first) * len(second))
+    return first, second, counts.reshape(len(first), len(second))
+
+
+def _half(width: int) -> int:
+    """How many of the features and the intercept's one belong to the first half."""
+    return (width - 1) // 2
 
 
 def _pass(weights: np.ndarray, block: np.ndarray) -> np.ndarray:
@@ -49,6 +82,25 @@ def _pass(weights: np.ndarray, block: np.ndarray) -> np.ndarray:
     return out
 
 
+def _grid_pass(weights: np.ndarray, grid: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """What ``_pass`` gives for the rows of a grid."""
+    first, second, counts = grid
+    half = first.shape[1]
+    ours, theirs = first @ weights[:, :half].T, second @ weights[:, half:].T
+    our_top, their_top = ours.max(axis=1), theirs.max(axis=1)
+    ours, theirs = np.exp(ours - our_top[:, None]), np.exp(theirs - their_top[:, None])
+    total = ours @ theirs.T
+    if not total.min() > LEAST_TOTAL:
+        i, j = counts.nonzero()
+        return _pass(weights, np.column_stack([first[i], second[j], counts[i, j]]))
+    share = counts / total
+    out = np.zeros((len(weights) + 1, weights.shape[1]))
+    out[:-1, :half] = (ours * (share @ theirs)).T @ first
+    out[:-1, half:] = (theirs * (share.T @ ours)).T @ second
+    out[-1, 0] = (counts * np.log(total)).sum() + counts.sum(axis=1) @ our_top + counts.sum(axis=0) @ their_top
+    return out
+
+
 def _direction(slope: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """Where to go from a point with this slope, by the curvature that the last steps met (L-BFGS)."""
     way, shares = -slope, []
@@ -119,7 +171,8 @@ def fit(estimator: LogisticRegression, rows: DataFrame, features: Sequence[str])
     spreads = np.sqrt(np.maximum(second.sum(axis=0) / size - mean**2, 0) * size / max(size - 1, 1))
     scale = np.divide(1, spreads, out=np.zeros(width), where=spreads > 1e-9 * np.abs(mean))
 
-    known = np.zeros((labels[-1] + 1, width + 1))
+    class_count = int(labels[-1]) + 1
+    known = np.zeros((class_count, width + 1))
     known[labels] = np.column_stack([(first - counts[:, None] * mean) * scale, counts])
     start = np.zeros_like(known)
     start[:, -1] = np.log1p(known[:, -1])
@@ -127,14 +180,16 @@ def fit(estimator: LogisticRegression, rows: DataFrame, features: Sequence[str])
     penalty = np.append(np.full(width, estimator.getRegParam()), 0.0)
 
     # One task per core: a pass is short, and starting a task takes a good part of it.
+    # Rows with the same first half meet, so that their blocks hold most pairs of halves.
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    distinct = rows.groupBy(*features).agg(F.sum("n").alias("n")).repartition(cores, *features)
+    distinct = rows.groupBy(*features).agg(F.sum("n").alias("n")).repartition(cores, *features[: _half(width + 1)])
     packed = distinct.sortWithinPartitions(*features).mapInArrow(partial(_pack, mean=mean, scale=scale), "block binary")
-    blocks = packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(-1, width + 2)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = packed.rdd.map(lambda row: _grid(np.frombuffer(row.block).reshape(-1, width + 2), class_count)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
         weights = flat.reshape(known.shape)
-        found = blocks.map(partial(_pass, weights)).reduce(np.add)
+        by_row, by_grid = partial(_pass, weights), partial(_grid_pass, weights)
+        found = blocks.map(lambda block: by_grid(block) if isinstance(block, tuple) else by_row(block)).reduce(np.add)
         value = (found[-1, 0] - (known * weights).sum()) / size + (penalty * weights**2).sum() / 2
         return value, ((found[:-1] - known) / size + penalty * weights).ravel()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
@@ -61,3 +62,34 @@ def test_trees_of_average_labels_equal_trees_of_every_row(answers, monkeypatch):
     asked = answers.select(*schemas.FEATURES).distinct()
     both = together.transform(plain.transform(asked).withColumnsRenamed({"bmi_prediction": "want", "bmi_features": "f"}))
     assert both.where(F.abs(F.col("want") - F.col("bmi_prediction")) > 1e-6).count() <= asked.count() // 100
+
+
+def test_grid_of_feature_halves_gives_the_same_pass():
+    draw = np.random.default_rng(5)
+    values = np.stack(np.meshgrid(*[np.linspace(-1, 1, n) for n in (9, 2, 5, 4, 6, 3)], indexing="ij"), -1).reshape(-1, 6)
+    rows = values[draw.random(len(values)) < 0.5]
+    block = np.column_stack([rows, np.ones(len(rows)), draw.integers(1, 9, len(rows))])
+    grid = logistic._grid(block, 40)
+    assert isinstance(grid, tuple) and grid[2].sum() == block[:, -1].sum()
+    for steepness in (1, 1000):  # at the second, sums of products would vanish
+        weights = steepness * draw.normal(size=(40, 7))
+        assert np.allclose(logistic._grid_pass(weights, grid), logistic._pass(weights, block), rtol=1e-9, atol=1e-9)
+    scattered = np.column_stack([draw.normal(size=(500, 6)), np.ones((500, 2))])
+    assert logistic._grid(scattered, 40) is scattered
+
+
+def test_fit_on_a_grid_of_answers_looks_at_no_single_rows(spark, monkeypatch):
+    # Made-up training rows: every combination of a few answers, with a pressure that follows from most of them.
+    columns = ["cast(20 + id % 10 as int) age", "cast(id div 10 % 2 as int) gender", "id div 20 % 5 * 10.0D exercise"]
+    columns += ["cast(id div 100 % 4 as int) quality", "5 + id div 400 % 6 / 2.0D duration", "cast(id div 2400 % 3 as int) stress"]
+    rows = spark.range(7200).selectExpr("cast((id % 10 + id div 400 + id * id % 7) as double) bp", *columns).cache()
+    with monkeypatch.context() as patch:
+        patch.setattr(logistic, "_grid", lambda block, classes: block)
+        want = ml.fit("logistic", "bp", rows, maxIter=10).stages[-1]
+
+    def never(weights, block):
+        raise AssertionError("a pass went over single rows")
+
+    monkeypatch.setattr(logistic, "_pass", never)
+    got = ml.fit("logistic", "bp", rows, maxIter=10).stages[-1]
+    assert abs(got.coefficientMatrix.toArray() - want.coefficientMatrix.toArray()).max() < 1e-6
