@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortlens import schemas, workspace
 from cohortlens.operators import models as ml
 from cohortlens.operators.requests import parse_fields, parse_requests, typed_field
-from cohortlens.plans.training import saved_models
+from cohortlens.plans.training import saved_families, saved_models
 from cohortlens.sources import tables
 
 PREDICTION_COLUMNS = ("request_id", "bp_prediction", "bmi_prediction")
@@ -103,8 +103,7 @@ def model_scoring_latency(spark: SparkSession, base: str, forms: int = 200) -> D
     """
     asked = [row.asDict() for row in tables.score_requests(spark, base).select(*schemas.REQUEST_FIELDS).limit(forms).collect()]
     report = []
-    for family in ("logistic", "gbt"):
-        models = saved_models(spark, base, family)
+    for family, models in saved_families(spark, base).items():
         taken = []
         for form in asked[:1] + asked:  # the first answer also loads classes
             begin = time.perf_counter()

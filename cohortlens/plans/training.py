@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -200,6 +201,17 @@ def saved_models(spark: SparkSession, base: str, family: str) -> dict[str, Pipel
     return load_models(run["model_path"], run["label_columns"])
 
 
+def saved_families(
+    spark: SparkSession, base: str, families: Sequence[str] = ml.FAMILIES
+) -> dict[str, dict[str, PipelineModel]]:
+    """``saved_models`` of several families; those without a run are trained side by side on one cohort table."""
+    missing = [family for family in families if latest_run(spark, family, source=base) is None]
+    if missing:
+        cohort = written_cohort(spark, base)
+        ml.side_by_side([partial(train_and_register, spark, family, cohort, base) for family in missing])
+    return {family: saved_models(spark, base, family) for family in families}
+
+
 def train_logistic_models(spark: SparkSession, base: str, cohort: str | None = None) -> DataFrame:
     """Fit logistic models of BMI class and pressure, save them, report training rows, classes, accuracy."""
     table = written_cohort(spark, base, cohort)

@@ -175,3 +175,17 @@ def test_run_record_reports_left_out_rows(spark, small, logistic_report):
     excluded = {r.target: r for r in cohort.training_exclusions(spark, small).collect()}
     for t in schemas.TARGETS:
         assert f"{t}: {excluded[t].bad_label} bad label, {excluded[t].null_feature} null feature" in run["notes"]
+
+
+def test_missing_families_are_trained_on_one_cohort_table(spark, small, monkeypatch):
+    again = f"{small}/../{small.rstrip('/').rsplit('/', 1)[-1]}"  # the same tables under a path without runs
+    written, write = [], training.written_cohort
+
+    def counted(*args):
+        written.append(args)
+        return write(*args)
+
+    monkeypatch.setattr(training, "written_cohort", counted)
+    models = training.saved_families(spark, again)
+    assert len(written) == 1 and {family: set(found) for family, found in models.items()} == dict.fromkeys(ml.FAMILIES, set(schemas.TARGETS))
+    assert training.saved_families(spark, again, ["gbt"]).keys() == {"gbt"} and len(written) == 1
