@@ -2,8 +2,9 @@
 
 Each target gets its own ``PipelineModel`` (feature assembler + estimator)
 whose output columns carry the target's name, so both targets' models can
-score the same table one after the other.  Boosted trees are fitted by MLlib,
-logistic models by ``operators.logistic``; both are scored by MLlib.
+score the same table one after the other.  Boosted trees are fitted by MLlib, or
+for large tables by ``operators.boosting``, logistic models by
+``operators.logistic``; all are scored by MLlib.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import schemas
 from cohortlens.functions import snap_prediction
-from cohortlens.operators import logistic
+from cohortlens.operators import boosting, logistic
 
 FAMILIES = ("logistic", "gbt")
 
@@ -175,6 +176,11 @@ def fit(family: str, target: str, training: DataFrame, **overrides) -> PipelineM
     if family == "logistic":
         assembler, regression = estimator.getStages()
         return PipelineModel([assembler, fit_logistic(regression, rows)])
+    if WEIGHT not in rows.columns:
+        rows = rows.withColumn(WEIGHT, F.lit(1.0))
+    assembler, trees = estimator.getStages()
+    if trees.getSubsamplingRate() == 1 and (rows.agg(F.sum(WEIGHT)).first()[0] or 0) > LIGHTEST_SHARE:
+        return PipelineModel([assembler, boosting.fit(trees, rows, schemas.FEATURES)])
     rows = averaged(rows, target).persist()
     try:
         return estimator.fit(spread(rows))
